@@ -171,3 +171,58 @@ def register_models(lake: Lake, spark: SparkSession) -> list[str]:
     for name in MODEL_NAMES:
         read_table(spark, lake.path(f"models/{name}"), lake.fmt).createOrReplaceTempView(name)
     return list(MODEL_NAMES)
+
+
+def ingest_responses(accounts: DataFrame, responses: DataFrame, lake: Lake) -> dict[str, int]:
+    """Lands the transactions of every usable account's accepted responses in bronze.
+
+    Failed (non-200), unreadable (invalid JSON) and unmapped (account not
+    usable) responses are skipped and counted; an empty batch writes nothing.
+    Returns the skipped counts per reason and whether rows were appended.
+    """
+    from tallyline.sources.lake import append_rows
+    from tallyline.sources.registry import usable_accounts
+    from tallyline.sources.responses import landed_transaction_rows, response_transactions, unknown_transaction_keys
+
+    rows, skipped = response_transactions(responses, usable_accounts(accounts))
+    landed = landed_transaction_rows(rows, unknown_transaction_keys(rows))
+    counts = {r["reason"]: r["responses"] for r in skipped.collect()}
+    counts["appended"] = int(append_rows(landed, lake.bronze, lake.fmt))
+    return counts
+
+
+def reconcile_refine(bronze: DataFrame, lake: Lake, ledger_seed: DataFrame | None = None) -> DataFrame:
+    """Refines twice on the same bronze and compares silver and the ledger before and after."""
+    from tallyline.operators.quality import reconcile
+
+    spark = bronze.sparkSession
+    refine(bronze, lake, "merge", ledger_seed)
+    overwrite_table(lake.read(spark, "silver"), lake.path("snapshot/silver"), lake.fmt)
+    overwrite_table(lake.read(spark, "application_status"), lake.path("snapshot/ledger"), lake.fmt)
+    refine(bronze, lake, "merge", ledger_seed)
+    before = {"silver": lake.read(spark, "snapshot/silver"), "ledger": lake.read(spark, "snapshot/ledger")}
+    after = {"silver": lake.read(spark, "silver"), "ledger": lake.read(spark, "application_status")}
+    return reconcile(before, after)
+
+
+def write_quarantine(lake: Lake, spark: SparkSession) -> DataFrame:
+    """Writes silver rows without an ISO-day date to the quarantine table and reads it back."""
+    silver = read_table(spark, lake.silver, lake.fmt)
+    overwrite_table(quarantined_rows(silver), lake.path("quarantined_rows"), lake.fmt)
+    return lake.read(spark, "quarantined_rows")
+
+
+def intake_decisions(metrics: DataFrame, responses: DataFrame, ledger: DataFrame, lake: Lake) -> DataFrame:
+    """Final decisions beside the metrics: writes the results table, one results CSV per email and
+    an advanced ledger snapshot; returns the results read back."""
+    from tallyline.operators.decision import advance_status, combine_results, flatten_decisions
+    from tallyline.operators.exports import export_results
+
+    spark = metrics.sparkSession
+    overwrite_table(flatten_decisions(responses), lake.path("final_decisions"), lake.fmt)
+    decisions = lake.read(spark, "final_decisions")
+    overwrite_table(combine_results(metrics, decisions), lake.path("results"), lake.fmt)
+    results = lake.read(spark, "results")
+    export_results(results, lake.path("exports/results"))
+    overwrite_table(advance_status(ledger, decisions), lake.path("ledger_snapshots/application_status"), lake.fmt)
+    return results

@@ -17,7 +17,6 @@ from tallyline.operators import enrich, metrics, series
 from tallyline.operators.cleaning import fill_nulls
 from tallyline.plans.jobs import Lake, analyze_statements, refine
 from tallyline.schemas import BRONZE_COLUMNS
-from tallyline.sources.lake import merge_new_rows
 from tallyline.sources.tables import read_input
 
 
@@ -184,4 +183,385 @@ def average_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.average_weekly_revenue(typed_rows(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["merge_new_rows"]
+
+
+def credit_metrics_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit metrics written by the analysis job (refine, then enriched, daily and metrics tables)."""
+    return analyze_statements_query(spark, folder)
+
+
+# ---- sources ---------------------------------------------------------------
+
+def accounts(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.sources.registry import read_accounts
+
+    return read_accounts(read_input(spark, folder, "bank_accounts"))
+
+
+def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The flattened account registry, one row per entry."""
+    return accounts(spark, folder)
+
+
+def usable_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.sources.registry import usable_accounts as usable
+
+    return usable(accounts(spark, folder))
+
+
+def statement_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "statement_files")
+
+
+def statement_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "statement_responses")
+
+
+def read_statement_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every statement file's data lines in one table aligned by normalised column name."""
+    from tallyline.sources.statement_files import read_statement_csvs as read_csvs
+
+    return read_csvs(statement_files(spark, folder))
+
+
+def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.sources.statement_files import header_inventory as inventory
+
+    return inventory(statement_files(spark, folder))
+
+
+def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw header name of the statement files with its normalised name."""
+    from tallyline.operators.cleaning import header_names
+    from tallyline.sources.statement_files import file_headers
+
+    return header_names(file_headers(statement_files(spark, folder)))
+
+
+def signed_amount(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.sources.statement_files import signed_amount as amount, statement_lines
+
+    lines = statement_lines(statement_files(spark, folder))
+    return lines.select("file_name", "seq", amount(lines).alias("amount"))
+
+
+def transaction_type(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from tallyline.sources.statement_files import transaction_type as kind
+
+    amounts = signed_amount(spark, folder)
+    return amounts.select("file_name", "seq", "amount", kind(F.col("amount")).alias("type"))
+
+
+def load_account_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.sources.statement_files import load_account_transactions as load
+
+    return load(accounts(spark, folder), statement_files(spark, folder))
+
+
+def flatten_statement_responses(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.sources.responses import flatten_statement_responses as flatten
+
+    return flatten(statement_responses(spark, folder))
+
+
+def statement_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.sources.responses import statement_reject_counts as counts
+
+    return counts(statement_responses(spark, folder))
+
+
+def union_statement_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions from the API responses and from the statement files, stacked by column name."""
+    from pyspark.sql import functions as F
+
+    api = flatten_statement_responses(spark, folder).drop("statement_pos", "request_id", "login_id").withColumn("source", F.lit("api"))
+    files = load_account_transactions(spark, folder).withColumn("source", F.lit("file"))
+    cols = ["source", "response_id", "account_id", "seq", "date", "description", "withdrawals", "deposits", "balance", "amount", "type"]
+    return api.unionByName(files, allowMissingColumns=True).select(*cols)
+
+
+def nest_statements(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.exports import nest_statements as nest
+
+    return nest(flatten_statement_responses(spark, folder))
+
+
+def ingest_statement_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after landing every usable account's fetched statements."""
+    from tallyline.plans.jobs import ingest_responses
+
+    lake = fresh_lake(spark, "ingest")
+    ingest_responses(accounts(spark, folder), statement_responses(spark, folder), lake)
+    return lake.read(spark, "bronze")
+
+
+# ---- accounts ----------------------------------------------------------------
+
+def accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registry account of every holder email (case and outer spaces ignored), in registry order."""
+    from tallyline.operators.accounts import accounts_by_email as by_email, holder_emails
+
+    reg = accounts(spark, folder)
+    return by_email(holder_emails(reg), reg)
+
+
+def accounts_by_number(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.accounts import accounts_by_number as by_number
+
+    return by_number(bronze(spark, folder).select("account_number").distinct(), accounts(spark, folder))
+
+
+def known_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.accounts import known_accounts as known
+
+    return known(bronze(spark, folder).select("account_id").distinct(), accounts(spark, folder))
+
+
+def attach_account(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.accounts import attach_account as attach
+
+    return attach(load_account_transactions(spark, folder), accounts(spark, folder))
+
+
+def combined_statements_by_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holder email's statement lines across its accounts, repeats across or within accounts removed."""
+    from tallyline.operators.accounts import accounts_by_email as by_email, holder_emails
+    from tallyline.operators.cleaning import dedupe_across_accounts
+    from tallyline.sources.statement_files import STANDARD_LINE_COLUMNS, account_lines
+
+    reg = accounts(spark, folder)
+    owned = by_email(holder_emails(reg), reg).select("email", "entry_no")
+    lines = account_lines(reg, statement_files(spark, folder)).join(owned, "entry_no")
+    kept = dedupe_across_accounts(lines, customer="email", order=("entry_no", "seq"))
+    return kept.select("email", *STANDARD_LINE_COLUMNS)
+
+
+def export_account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Base64 CSV documents of every holder's accounts, also written as files per email."""
+    from tallyline.operators.accounts import accounts_by_email as by_email, holder_emails
+    from tallyline.operators.exports import export_account_statements as export, write_account_statements
+
+    reg = accounts(spark, folder)
+    owned = by_email(holder_emails(reg), reg)
+    lake = fresh_lake(spark, "statement-export")
+    docs = export(owned, reg, statement_files(spark, folder))
+    write_account_statements(docs, lake.path("statements"))
+    return docs.drop("_csv")
+
+
+# ---- cleaning, silver and data tests --------------------------------------------
+
+def fill_nulls_query(spark: SparkSession, folder: str) -> DataFrame:
+    return fill_nulls(bronze(spark, folder))
+
+
+def require_input(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.cleaning import input_check
+
+    return input_check(bronze(spark, folder))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.quality import not_null_violations as violations
+
+    return violations(silver_rows(spark, folder)).select(*BRONZE_COLUMNS)
+
+
+def applications(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.cleaning import applications as apps
+
+    return apps(silver_rows(spark, folder))
+
+
+def applications_lowercase_email(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.cleaning import applications_lowercase_email as apps
+
+    return apps(silver_rows(spark, folder))
+
+
+def dedupe_across_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.cleaning import dedupe_across_accounts as dedupe
+
+    return dedupe(bronze(spark, folder)).select(*BRONZE_COLUMNS)
+
+
+def register_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The status ledger after registering silver's applications as PENDING."""
+    lake = refined_lake(spark, folder, "register")
+    return lake.read(spark, "application_status").select("email", "request_id", "status", "updated_at")
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.quality import profile_table as profile
+
+    return profile(bronze(spark, folder))
+
+
+def reconcile_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver and ledger before and after a second refine of unchanged bronze."""
+    from tallyline.plans.jobs import reconcile_refine
+
+    return reconcile_refine(bronze(spark, folder), fresh_lake(spark, "reconcile"),
+                            ledger_seed=read_input(spark, folder, "application_status"))
+
+
+def quarantined_rows_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table written for silver rows without an ISO-day date."""
+    from tallyline.plans.jobs import write_quarantine
+
+    lake = refined_lake(spark, folder, "quarantine")
+    return write_quarantine(lake, spark)
+
+
+def daily_series_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table written by the analysis job."""
+    lake = fresh_lake(spark, "daily")
+    result = analyze_statements(bronze(spark, folder), lake, ledger_seed=read_input(spark, folder, "application_status"))
+    return result.daily
+
+
+def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n credit-metrics rows with the highest total revenue (ties by email, request_id)."""
+    from pyspark.sql import functions as F
+
+    from tallyline.operators.quality import preview_rows as preview
+
+    return preview(credit_metrics(spark, folder), [F.col("revenue_total").desc(), "email", "request_id"], n)
+
+
+# Example analyst query over the materialised models: applications and transactions per request status.
+STATUS_SUMMARY_SQL = """
+SELECT request_status,
+       COUNT(DISTINCT email, request_id) AS applications,
+       COUNT(*) AS transactions
+FROM int_transactions_enriched
+GROUP BY request_status
+ORDER BY request_status
+"""
+
+
+def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Materialises the models, registers them and runs a read-only summary query."""
+    from tallyline.operators.quality import list_tables, run_query
+    from tallyline.plans.jobs import materialize_models as materialize, register_models
+
+    lake = refined_lake(spark, folder, "models")
+    materialize(lake, spark)
+    register_models(lake, spark)
+    list_tables(spark)
+    return run_query(spark, STATUS_SUMMARY_SQL)
+
+
+def materialize_models(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.plans.jobs import materialize_models as materialize
+
+    return materialize(refined_lake(spark, folder, "models"), spark)
+
+
+# ---- decisions ---------------------------------------------------------------
+
+def policy(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, folder, "score_bands"), read_input(spark, folder, "tier_terms")
+
+
+def risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import risk_factors as factors
+
+    return factors(credit_metrics(spark, folder))
+
+
+def score_factors(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import risk_factors as factors, score_factors as score
+
+    bands, _ = policy(spark, folder)
+    return score(factors(credit_metrics(spark, folder)), bands)
+
+
+def assign_tier(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import assign_tier as tier
+
+    _, tiers = policy(spark, folder)
+    return tier(score_factors(spark, folder), tiers)
+
+
+def assign_line(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import assign_line as line
+
+    _, tiers = policy(spark, folder)
+    return line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers).drop("approval_step")
+
+
+def approval_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import approval_amounts as approvals, assign_line as line
+
+    _, tiers = policy(spark, folder)
+    return approvals(line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers))
+
+
+def score_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk tier, credit limit and approval per application, written as a decisions table."""
+    from tallyline.operators.decision import score_applications as score
+    from tallyline.sources.lake import overwrite_table
+
+    bands, tiers = policy(spark, folder)
+    lake = fresh_lake(spark, "scores")
+    overwrite_table(score(credit_metrics(spark, folder), bands, tiers), lake.path("decisions"))
+    return lake.read(spark, "decisions")
+
+
+def decision_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One request document per metrics row, also written as JSON lines for an outside scorer."""
+    from tallyline.operators.decision import decision_requests as requests
+
+    docs = requests(credit_metrics(spark, folder))
+    lake = fresh_lake(spark, "decision-requests")
+    docs.select("request_json").write.mode("overwrite").text(lake.path("requests"))
+    return docs
+
+
+def decision_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "decision_responses")
+
+
+def flatten_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import DECISION_COLUMNS, flatten_decisions as flatten
+
+    return flatten(decision_responses(spark, folder)).select("entity_id", "http_status", "has_data", *DECISION_COLUMNS)
+
+
+def combine_results(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import combine_results as combine, flatten_decisions as flatten
+
+    return combine(credit_metrics(spark, folder), flatten(decision_responses(spark, folder)))
+
+
+def export_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Combined results written as one headed CSV folder per email, read back."""
+    from tallyline.operators.exports import export_results as export, read_results
+
+    combined = combine_results(spark, folder)
+    lake = fresh_lake(spark, "results-export")
+    export(combined, lake.path("results"))
+    return read_results(spark, lake.path("results"), combined.schema)
+
+
+def advance_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger moved on by final decisions, written as a new snapshot."""
+    from tallyline.operators.decision import advance_status as advance, flatten_decisions as flatten
+    from tallyline.sources.lake import overwrite_table
+
+    ledger = read_input(spark, folder, "application_status")
+    lake = fresh_lake(spark, "ledger-snapshot")
+    overwrite_table(advance(ledger, flatten(decision_responses(spark, folder))), lake.path("application_status"))
+    return lake.read(spark, "application_status")
+
+
+def decision_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Final decisions beside the metrics; writes results, their CSV export and a new ledger snapshot."""
+    from tallyline.plans.jobs import intake_decisions
+
+    lake = fresh_lake(spark, "decision-intake")
+    return intake_decisions(credit_metrics(spark, folder), decision_responses(spark, folder),
+                            read_input(spark, folder, "application_status"), lake)
