@@ -45,15 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     loss of that machine.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    root = tempfile.mkdtemp(prefix="tallyline-checkpoints-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_money(c: Column | str) -> Column:
     """Money text to ``decimal(18,2)``: trimmed, commas removed; blank or non-numeric is NULL."""
-    return F.regexp_replace(F.trim(_col(c)), ",", "").try_cast(MONEY)
+    return F.replace(F.trim(_col(c)), F.lit(","), F.lit("")).try_cast(MONEY)
 
 
 def money_cents(c: Column | str) -> Column:

@@ -76,14 +76,20 @@ def with_anchor_columns(df: DataFrame, anchor_day: str = "anchor_day") -> DataFr
     )
 
 
-def enriched_rows(typed: DataFrame) -> DataFrame:
-    """Typed rows joined to their login's anchor day (internal, keeps lineage and cents)."""
-    return typed.join(login_anchor_days(typed), "login_id")
+def enriched_rows(typed: DataFrame, login_anchors: DataFrame | None = None) -> DataFrame:
+    """Typed rows joined to their login's anchor day (internal, keeps lineage and cents).
+
+    ``login_anchors`` (login_id, anchor_day) may be given when already reduced,
+    for instance from the per-day table; otherwise it is aggregated here.
+    """
+    anchors = login_anchors if login_anchors is not None else login_anchor_days(typed)
+    return typed.join(anchors, "login_id")
 
 
-def enriched_transactions(silver: DataFrame, keep_lineage: bool = False) -> DataFrame:
+def enriched_transactions(silver: DataFrame, keep_lineage: bool = False,
+                          login_anchors: DataFrame | None = None) -> DataFrame:
     """The 30-column enriched model (optionally led by ``batch_id`` and ``line_no``)."""
-    rows = with_anchor_columns(enriched_rows(typed_transactions(silver)))
+    rows = with_anchor_columns(enriched_rows(typed_transactions(silver), login_anchors))
     out = []
     for c in ENRICHED_COLUMNS:
         if c == "date":

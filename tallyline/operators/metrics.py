@@ -100,19 +100,21 @@ def metrics_from_parts(periods: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def credit_metrics(typed: DataFrame, year_aware: bool = False, anchor_by: str = "login",
-                   bounds: tuple | None = None, daily_frame: DataFrame | None = None) -> DataFrame:
+                   bounds: tuple | None = None, daily_frame: DataFrame | None = None,
+                   materialize: bool = True) -> DataFrame:
     """The 21-column credit metrics for every application of the typed transactions.
 
     ``daily_frame`` may be passed when the daily series is already built (for
-    instance read back from the lake) to avoid recomputing it.
+    instance read back from the lake) to avoid recomputing it. ``materialize``
+    checkpoints the reduced per-day table (see :class:`SeriesInputs`).
     """
-    inputs = SeriesInputs(typed, anchor_by)
+    inputs = SeriesInputs(typed, anchor_by, materialize)
     frame = daily_frame if daily_frame is not None else inputs.daily(year_aware, bounds)
     return metrics_from_parts(revenue_debit_periods_cents(inputs), balance_and_weekly_cents(frame, year_aware))
 
 
 def revenue_debit_periods(typed: DataFrame) -> DataFrame:
-    p = revenue_debit_periods_cents(SeriesInputs(typed))
+    p = revenue_debit_periods_cents(SeriesInputs(typed, materialize=True))
     return p.select(
         *APP_KEYS,
         cents_to_double("revenue_total_c").alias("revenue_total_credit"),
@@ -126,12 +128,12 @@ def revenue_debit_periods(typed: DataFrame) -> DataFrame:
 
 
 def latest_balance(typed: DataFrame) -> DataFrame:
-    p = revenue_debit_periods_cents(SeriesInputs(typed))
+    p = revenue_debit_periods_cents(SeriesInputs(typed, materialize=True))
     return p.select(*APP_KEYS, cents_to_double("latest_balance_c").alias("most_recent_balance_across_bank_accounts"))
 
 
 def average_daily_revenue_expense(typed: DataFrame) -> DataFrame:
-    p = revenue_debit_periods_cents(SeriesInputs(typed))
+    p = revenue_debit_periods_cents(SeriesInputs(typed, materialize=True))
     n_days = F.datediff("last_day", "first_day") + F.lit(1)
     return p.select(
         *APP_KEYS,
@@ -146,7 +148,7 @@ def estimated_and_smart_revenue(typed: DataFrame) -> DataFrame:
 
 
 def average_daily_balance_180d(typed: DataFrame) -> DataFrame:
-    b = balance_and_weekly_cents(SeriesInputs(typed).daily())
+    b = balance_and_weekly_cents(SeriesInputs(typed, materialize=True).daily())
     return b.select(
         *APP_KEYS,
         cents_to_double("adb_c").alias("average_daily_balance"),
@@ -155,6 +157,6 @@ def average_daily_balance_180d(typed: DataFrame) -> DataFrame:
 
 
 def average_weekly_revenue(typed: DataFrame, year_aware: bool = False) -> DataFrame:
-    inputs = SeriesInputs(typed)
+    inputs = SeriesInputs(typed, materialize=True)
     b = balance_and_weekly_cents(inputs.daily(year_aware), year_aware)
     return b.select(*APP_KEYS, cents_to_double("awr_c").alias("average_weekly_revenue"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import day_start, iso_week_monday
 from tallyline.functions.money import avg_cents, cents_to_double
-from tallyline.operators.enrich import login_anchor_days, with_anchor_columns
+from tallyline.operators.enrich import with_anchor_columns
 from tallyline.schemas import APP_KEYS, DAILY_COLUMNS
 
 SPINE_DAYS = 365
@@ -134,13 +134,34 @@ def publish_daily(frame: DataFrame) -> DataFrame:
     return out.select(*DAILY_COLUMNS)
 
 
+def login_anchors_from_days(days_by_login: DataFrame) -> DataFrame:
+    """Each login's anchor day (its latest day over all requests), from the reduced per-day table."""
+    return days_by_login.groupBy("login_id").agg(F.max("day").alias("anchor_day"))
+
+
 class SeriesInputs:
-    """The reduced tables shared by the daily series and the credit metrics."""
+    """The reduced tables shared by the daily series and the credit metrics.
+
+    The transactions are reduced once to one row per application, login and
+    day. With ``materialize=True`` that table is checkpointed into the
+    session's shared checkpoint folder, so every later branch (anchors,
+    spine, periods, balances) reads it instead of recomputing the reduction
+    from the raw rows, and a lost executor never has to replay it.
+    ``by_login`` may also be given directly, for instance read from the lake.
+    """
 
-    def __init__(self, typed: DataFrame, anchor_by: str = "login"):
+    def __init__(self, typed: DataFrame | None, anchor_by: str = "login", materialize: bool = False,
+                 by_login: DataFrame | None = None):
         self.typed = typed
         self.anchor_by = anchor_by
-        self.by_login = login_days(typed)
+        if by_login is None:
+            by_login = login_days(typed)
+            if materialize:
+                from tallyline.config import checkpoint_root
+
+                checkpoint_root(by_login.sparkSession)
+                by_login = by_login.checkpoint()
+        self.by_login = by_login
         self.app_days = application_days(self.by_login)
         self.anchors = application_anchors(self.by_login, anchor_by)
 
@@ -151,18 +172,18 @@ class SeriesInputs:
         """The per-login-day table with each row's own anchor day (login's, or the application's)."""
         if self.anchor_by == "request":
             return self.by_login.join(self.anchors, APP_KEYS)
-        return self.by_login.join(login_anchor_days(self.typed), "login_id")
+        return self.by_login.join(login_anchors_from_days(self.by_login), "login_id")
 
 
 def daily_series(typed: DataFrame, year_aware: bool = False, bounds: tuple | None = None,
-                 anchor_by: str = "login") -> DataFrame:
+                 anchor_by: str = "login", materialize: bool = True) -> DataFrame:
     """Each application's gap-free 365-day series (12 columns)."""
-    return publish_daily(SeriesInputs(typed, anchor_by).daily(year_aware, bounds))
+    return publish_daily(SeriesInputs(typed, anchor_by, materialize).daily(year_aware, bounds))
 
 
 def spine_of(typed: DataFrame, bounds: tuple | None = None) -> DataFrame:
     """The published date spine: email, request_id, date."""
-    inputs = SeriesInputs(typed)
+    inputs = SeriesInputs(typed, materialize=True)
     return date_spine(inputs.anchors, bounds=bounds).select(*APP_KEYS, "date")
 
 
@@ -195,26 +216,26 @@ def daily_flows(typed: DataFrame) -> DataFrame:
 
 
 def forward_fill_balance(typed: DataFrame) -> DataFrame:
-    frame = SeriesInputs(typed).daily()
+    frame = SeriesInputs(typed, materialize=True).daily()
     return frame.select(*APP_KEYS, "date", cents_to_double("revised_cents").alias("revised_average_balance"))
 
 
 def day_of_year_revenue(typed: DataFrame, year_aware: bool = False) -> DataFrame:
-    frame = SeriesInputs(typed).daily(year_aware)
+    frame = SeriesInputs(typed, materialize=True).daily(year_aware)
     return frame.filter(F.col("daily_cents").isNotNull()).select(
         *APP_KEYS, "date", cents_to_double("daily_cents").alias("daily_revenue")
     )
 
 
 def week_number_revenue(typed: DataFrame, year_aware: bool = False) -> DataFrame:
-    frame = SeriesInputs(typed).daily(year_aware)
+    frame = SeriesInputs(typed, materialize=True).daily(year_aware)
     return frame.filter(F.col("weekly_cents").isNotNull()).select(
         *APP_KEYS, "date", cents_to_double("weekly_cents").alias("weekly_revenue")
     )
 
 
 def spread_anchors(typed: DataFrame) -> DataFrame:
-    inputs = SeriesInputs(typed)
+    inputs = SeriesInputs(typed, materialize=True)
     spine = date_spine(inputs.anchors)
     return with_anchor_columns(spine).select(*APP_KEYS, "date", *DAILY_COLUMNS[6:])
 

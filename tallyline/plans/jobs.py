@@ -108,17 +108,26 @@ def analyze(lake: Lake, spark: SparkSession, year_aware: bool = False, anchor_by
             bounds: tuple | None = None) -> AnalysisResult:
     """Silver to the enriched, quarantine, daily and credit-metrics tables, each replaced.
 
-    The daily table is written first and read back for the metrics, so the
-    series is computed once.
+    Silver is reduced once to one row per application, login and day, which is
+    written first; the login anchors, the enriched rows' anchor columns, the
+    daily series and the metrics all start from that table. The daily table is
+    written and read back for the metrics, so the series is computed once.
     """
+    from tallyline.operators.enrich import with_anchor_columns
+    from tallyline.operators.series import login_anchors_from_days, login_days
+
     silver = read_table(spark, lake.silver, lake.fmt)
+    typed = typed_transactions(silver)
+    overwrite_table(login_days(typed), lake.path("_login_days"), lake.fmt)
+    by_login = lake.read(spark, "_login_days")
+
     overwrite_table(quarantined_rows(silver), lake.path("quarantined_rows"), lake.fmt)
-    overwrite_table(enriched_transactions(silver, keep_lineage=True), lake.path("enriched_transactions"), lake.fmt)
+    anchors = login_anchors_from_days(by_login)
+    enriched = enriched_transactions(silver, keep_lineage=True, login_anchors=anchors)
+    overwrite_table(enriched, lake.path("enriched_transactions"), lake.fmt)
 
-    typed = typed_transactions(silver)
-    inputs = SeriesInputs(typed, anchor_by)
-    frame = inputs.daily(year_aware, bounds)
-    overwrite_table(frame, lake.path("_daily_frame"), lake.fmt)
+    inputs = SeriesInputs(None, anchor_by, by_login=by_login)
+    overwrite_table(inputs.daily(year_aware, bounds), lake.path("_daily_frame"), lake.fmt)
     frame = lake.read(spark, "_daily_frame")
     overwrite_table(publish_daily(frame), lake.path("daily_series"), lake.fmt)
     metrics = metrics_from_parts(revenue_debit_periods_cents(inputs), balance_and_weekly_cents(frame, year_aware))

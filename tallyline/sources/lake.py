@@ -108,13 +108,14 @@ def first_batch_rows(rows: DataFrame, keys: list[str], order_by: str, null_as_em
     insert-only table: the first batch holding a key inserts all its rows with
     that key, later ones insert none. A grouped minimum (partially aggregated
     before the shuffle) joined back on the key; adaptive execution splits a key
-    holding a large share of the rows across tasks.
+    holding a large share of the rows across tasks. Both sides grow with the
+    data, so the join is pinned to a sort-merge join rather than a broadcast.
     """
     keyed = rows.select("*", *_key_columns(rows, keys, null_as_empty))
     key_names = [f"_key_{k}" for k in keys]
     first = keyed.groupBy(*key_names).agg(F.min(order_by).alias("_first"))
     return (
-        keyed.join(first, key_names)
+        keyed.join(first.hint("merge"), key_names)
         .filter(F.col(order_by) == F.col("_first"))
         .drop("_first", *key_names)
     )

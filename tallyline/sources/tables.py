@@ -10,6 +10,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan over the cluster when it yields fewer partitions than cores.
+
+    A table stored as a few large row groups is read by as many tasks as row
+    groups; everything before the first shuffle would then run on that many
+    cores. Large inputs already have many more partitions than cores and pass
+    through untouched, so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_input(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
     """A landed table such as ``bronze_transactions`` or ``bank_accounts``."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
