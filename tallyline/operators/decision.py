@@ -137,6 +137,53 @@ def approval_amounts(lines: DataFrame) -> DataFrame:
                         round_toward_zero(F.col("credit_limit"), F.col("approval_step")).alias("credit_approval_amount"))
 
 
+def _lesser(a: Column, b: Column) -> Column:
+    """The smaller of two values, NULL when either is NULL (``least`` would skip the NULL)."""
+    return F.when(a <= b, a).when(a.isNotNull() & b.isNotNull(), b)
+
+
+def cash_advance_offers(lines: DataFrame, metrics: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Card and capital cash-advance offers per application (our own starting formulas).
+
+    ``lines`` is the output of :func:`assign_line`. From the tier's terms:
+
+    * card offer: the average daily revenue is the average weekly revenue over
+      7 days; ``daily_withdrawal`` takes ``card_advance_pct`` of it; the most
+      the card advance can reach is what those withdrawals collect over the
+      tier's ``length_weeks``; the approval is that maximum, capped by the
+      credit limit and rounded toward zero to the approval step.
+    * capital offer: the advance the same withdrawals repay over the term at
+      the tier's ``capital_factor``; the MCA approval is capped by the credit
+      limit, the Capital+ approval only by the remaining debt capacity.
+
+    Applications without a tier keep their revenue figures and get NULL offers.
+    """
+    terms = tiers.select(F.col("risk_tier").alias("_tier"), "card_advance_pct", "capital_factor",
+                         "length_weeks", "repayment_frequency")
+    base = lines.join(metrics.select(*APP_KEYS, "average_weekly_revenue"), APP_KEYS, "left")
+    joined = policy_join(base, terms, lambda r, t: r["risk_tier"] == t["_tier"], "left")
+    step = F.col("approval_step")
+    weekly = F.col("average_weekly_revenue")
+    daily_revenue = weekly / F.lit(7.0)
+    withdrawal = daily_revenue * F.col("card_advance_pct")
+    term_days = F.col("length_weeks").cast("double") * F.lit(7.0)
+    card_max = withdrawal * term_days
+    capital_max = F.try_divide(card_max, F.col("capital_factor"))
+    return joined.select(
+        *APP_KEYS, "risk_tier",
+        weekly.alias("average_weekly_revenue"),
+        daily_revenue.alias("average_calculated_daily_revenue"),
+        withdrawal.alias("daily_withdrawal"),
+        card_max.alias("card_max_approval_amount"),
+        round_toward_zero(_lesser(card_max, F.col("credit_limit")), step).alias("card_approval_amount"),
+        F.col("length_weeks").alias("length_multiplier_in_weeks"),
+        "repayment_frequency",
+        capital_max.alias("capital_max_approval_amount"),
+        round_toward_zero(_lesser(capital_max, F.col("credit_limit")), step).alias("capital_mca_approval_amount"),
+        round_toward_zero(_lesser(capital_max, F.col("debt_remaining_capacity")), step).alias("capital_approval_amount"),
+    )
+
+
 def score_applications(metrics: DataFrame, bands: DataFrame, tiers: DataFrame) -> DataFrame:
     """Risk score, tier, credit line and approval amount per application."""
     factors = risk_factors(metrics)
@@ -236,3 +283,91 @@ def advance_status(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
         F.when(F.col("_new") != F.col("status"), F.col("_received").cast("timestamp_ntz"))
         .otherwise(F.col("updated_at").cast("timestamp_ntz")).alias("updated_at"),
     )
+
+
+# ---- the decision report ------------------------------------------------------
+
+# Sections of the decision report and their rows, in display order:
+# (label, decision field, format). Formats: "score" is the plain number or N/A,
+# "pct" a percentage with 2 decimals (0 when missing), "money" dollars with
+# thousands separators and 2 decimals (0 when missing), "number" a number with
+# thousands separators and 2 decimals (N/A when missing), "text" the value or
+# N/A, "count" a whole number (0 when missing), "given" the report's own
+# years-in-business text.
+REPORT_SECTIONS = [
+    ("Risk Tier Estimation", [
+        ("Average Risk Score", "average_risk_score", "score"),
+        ("Average daily Balance to Estimated Monthly Revenue", "average_daily_balance_to_estimated_monthly_revenue", "pct"),
+        ("Debt/Revenue Ratio", "debt_revenue_ratio", "pct"),
+        ("Change in estimated Bank Revenue Q over Q (Bank)", "change_in_estimated_bank_revenue_qoq", "pct"),
+        ("Current Balance to Avg Balance in last 6 months", "current_balance_to_avg_balance_in_last_6_months", "pct"),
+        ("Years in Business", None, "given"),
+        ("Monthly burn", "monthly_burn", "money"),
+        ("Runway (Months)", "runway_months", "number"),
+    ]),
+    ("Line Assignment", [
+        ("Maximum Debt Capacity", "debt_maximum_capacity", "money"),
+        ("Already Used", "debt_used", "money"),
+        ("Remaining Capacity", "debt_remaining_capacity", "money"),
+        ("Guardrail", "debt_guardrail", "money"),
+        ("Credit Limit", "credit_limit", "money"),
+    ]),
+    ("Approval Amount", [
+        ("Approval Amount", "credit_approval_amount", "money"),
+    ]),
+    ("Card's MCA", [
+        ("Avg Weekly Revenue", "average_weekly_revenue", "money"),
+        ("Avg Calculated Daily Revenue", "average_calculated_daily_revenue", "money"),
+        ("Daily withdrawal", "daily_withdrawal", "money"),
+        ("MAX approval amount", "card_max_approval_amount", "money"),
+        ("Card Approval Amount", "card_approval_amount", "money"),
+    ]),
+    ("Capital MCA", [
+        ("Risk Tier", "risk_tier", "text"),
+        ("Length Multiplier (in weeks)", "length_multiplier_in_weeks", "count"),
+        ("Repayment Frequency (daily, weekly, monthly)", "repayment_frequency", "text"),
+        ("Max Approval Amount", "capital_max_approval_amount", "money"),
+        ("Capital MCA Approval Amount", "capital_mca_approval_amount", "money"),
+        ("Capital+ Approval Amount", "capital_approval_amount", "money"),
+    ]),
+]
+
+
+def _report_value(field: str | None, kind: str, years_in_business: str) -> Column:
+    if kind == "given":
+        return F.lit(years_in_business)
+    c = F.col(field)
+    if kind == "score":
+        return F.coalesce(c.cast("string"), F.lit("N/A"))
+    if kind == "text":
+        return F.coalesce(c, F.lit("N/A"))
+    if kind == "pct":
+        return F.format_string("%.2f%%", F.coalesce(c, F.lit(0.0)) * F.lit(100.0))
+    if kind == "money":
+        return F.concat(F.lit("$"), F.format_number(F.coalesce(c, F.lit(0.0)), 2))
+    if kind == "number":
+        return F.coalesce(F.format_number(c, 2), F.lit("N/A"))
+    if kind == "count":
+        whole = F.coalesce(c, F.lit(0.0))
+        return F.when(whole == F.floor(whole), F.floor(whole).cast("string")).otherwise(whole.cast("string"))
+    raise ValueError(f"unknown report format {kind!r}")
+
+
+def decision_report(decisions: DataFrame, years_in_business: str = "More than 5 years") -> DataFrame:
+    """Review rows for every final decision that carries data.
+
+    One row per entity, section and label, numbered in display order
+    (``position``), with the value formatted for reading. Missing amounts and
+    ratios show as 0; a missing score, runway, tier or frequency as N/A. Each
+    decision row is expanded in place (no shuffle).
+    """
+    entries = []
+    position = 0
+    for section, rows in REPORT_SECTIONS:
+        for label, field, kind in rows:
+            position += 1
+            entries.append(F.struct(
+                F.lit(section).alias("section"), F.lit(position).alias("position"), F.lit(label).alias("label"),
+                _report_value(field, kind, years_in_business).alias("value"),
+            ))
+    return decisions.filter(F.col("has_data")).select("entity_id", F.inline(F.array(*entries)))

@@ -511,6 +511,16 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read(spark, "decisions")
 
 
+def cash_advance_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Card and capital offers for every scored application, from the tier terms."""
+    from tallyline.operators import decision as d
+
+    bands, tiers = policy(spark, folder)
+    scored = credit_metrics(spark, folder)
+    lines = d.assign_line(d.assign_tier(d.score_factors(d.risk_factors(scored), bands), tiers), scored, tiers)
+    return d.cash_advance_offers(lines, scored, tiers)
+
+
 def decision_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One request document per metrics row, also written as JSON lines for an outside scorer."""
     from tallyline.operators.decision import decision_requests as requests
@@ -565,3 +575,10 @@ def decision_intake(spark: SparkSession, folder: str) -> DataFrame:
     lake = fresh_lake(spark, "decision-intake")
     return intake_decisions(credit_metrics(spark, folder), decision_responses(spark, folder),
                             read_input(spark, folder, "application_status"), lake)
+
+
+def decision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Formatted review rows for every final decision response that carries data."""
+    from tallyline.operators.decision import decision_report as report, flatten_decisions as flatten
+
+    return report(flatten(decision_responses(spark, folder)))

@@ -6,10 +6,13 @@ import json
 from pyspark.sql import functions as F
 
 from tallyline.operators.decision import (
+    REPORT_SECTIONS,
     advance_status,
     approval_amounts,
     assign_line,
     assign_tier,
+    cash_advance_offers,
+    decision_report,
     decision_requests,
     flatten_decisions,
     risk_factors,
@@ -126,3 +129,78 @@ def test_advance_status(spark):
     assert got["R2"] == ("SENT", dt.datetime(2024, 1, 1))
     assert got["R3"] == ("COMPLETED", dt.datetime(2023, 1, 1))
     assert got["R9"] == ("PENDING", dt.datetime(2023, 1, 1))
+
+
+def test_cash_advance_offers(spark):
+    m = metrics(spark).withColumn("average_weekly_revenue", F.when(F.col("request_id") == "R1", F.lit(700.0)))
+    tiered = assign_tier(score_factors(risk_factors(m), bands(spark)), tiers(spark))
+    offers = {r["request_id"]: r for r in cash_advance_offers(assign_line(tiered, m, tiers(spark)), m, tiers(spark)).collect()}
+    a = offers["R1"]
+    # Tier A: card 10 %, factor 1.2, 52 weeks, step 500; credit limit 4,800 and remaining capacity 4,800.
+    assert a["average_calculated_daily_revenue"] == 100.0 and a["daily_withdrawal"] == 100.0 * 0.1
+    assert a["card_max_approval_amount"] == 10.0 * 364
+    assert a["card_approval_amount"] == 3500.0
+    assert a["length_multiplier_in_weeks"] == 52 and a["repayment_frequency"] == "weekly"
+    assert abs(a["capital_max_approval_amount"] - 3640.0 / 1.2) < 1e-9
+    assert a["capital_mca_approval_amount"] == 3000.0 and a["capital_approval_amount"] == 3000.0
+    b = offers["R2"]
+    # R2's burn of 0 scores 2, tier B, but it has no weekly revenue: terms without amounts.
+    assert (b["risk_tier"], b["length_multiplier_in_weeks"], b["repayment_frequency"]) == ("B", 26, "daily")
+    assert b["daily_withdrawal"] is None and b["card_approval_amount"] is None and b["capital_approval_amount"] is None
+    untiered = spark.createDataFrame([("e", "R9", None, None, None, None)],
+                                     "email string, request_id string, risk_tier string, credit_limit double, "
+                                     "debt_remaining_capacity double, approval_step double")
+    c = cash_advance_offers(untiered, m.limit(0), tiers(spark)).collect()[0]
+    assert c["average_weekly_revenue"] is None and c["length_multiplier_in_weeks"] is None and c["card_max_approval_amount"] is None
+
+
+def python_report(data: dict) -> list[tuple[str, str, str]]:
+    """The report built row by row with Python's own number formatting."""
+    def get(field, default):
+        value = data.get(field)
+        return default if value is None else value
+
+    rows = []
+    for section, entries in REPORT_SECTIONS:
+        for label, field, kind in entries:
+            if kind == "given":
+                text = "More than 5 years"
+            elif kind == "score":
+                text = "N/A" if data.get(field) is None else str(float(data[field]))
+            elif kind == "pct":
+                text = f"{get(field, 0):.2%}"
+            elif kind == "money":
+                text = f"${get(field, 0):,.2f}"
+            elif kind == "number":
+                text = "N/A" if data.get(field) is None else f"{data[field]:,.2f}"
+            elif kind == "count":
+                text = str(int(get(field, 0)))
+            else:
+                text = get(field, "N/A")
+            rows.append((section, label, text))
+    return rows
+
+
+def test_decision_report_matches_python_formatting(spark):
+    t = dt.datetime(2024, 1, 1)
+    # Made-up final decisions: one full, one with fields missing or null, one without data.
+    full = {"average_risk_score": 1.6666666666666667, "average_daily_balance_to_estimated_monthly_revenue": 0.123456,
+            "debt_revenue_ratio": 0.0, "change_in_estimated_bank_revenue_qoq": -0.5, "current_balance_to_avg_balance_in_last_6_months": 12.5,
+            "monthly_burn": -1234567.891, "runway_months": 3.14159, "debt_maximum_capacity": 48000.0, "debt_used": 0,
+            "debt_remaining_capacity": 48000.0, "debt_guardrail": 25000.0, "credit_limit": 25000.0, "credit_approval_amount": 25000.0,
+            "average_weekly_revenue": 1000.5, "average_calculated_daily_revenue": 142.93, "daily_withdrawal": 14.29,
+            "card_max_approval_amount": 7430.0, "card_approval_amount": 7000.0, "risk_tier": "A", "length_multiplier_in_weeks": 26,
+            "repayment_frequency": "weekly", "capital_max_approval_amount": 6191.67, "capital_mca_approval_amount": 6000.0,
+            "capital_approval_amount": 6000.0}
+    sparse = {"risk_tier": None, "credit_limit": 999.999, "runway_months": None}
+    rows = [(1, "R1", 200, t, json.dumps({"data": full})), (2, "R2", 200, t, json.dumps({"data": sparse})),
+            (3, "R3", 500, t, "upstream timeout")]
+    df = spark.createDataFrame(rows, "response_id long, entity_id string, http_status int, received_at timestamp_ntz, body string")
+    got = {}
+    for r in decision_report(flatten_decisions(df)).collect():
+        got.setdefault(r["entity_id"], []).append((r["position"], r["section"], r["label"], r["value"]))
+    assert set(got) == {"R1", "R2"}
+    for entity, data in (("R1", full), ("R2", sparse)):
+        ordered = [row[1:] for row in sorted(got[entity])]
+        assert ordered == python_report(data)
+        assert [row[0] for row in sorted(got[entity])] == list(range(1, len(ordered) + 1))
