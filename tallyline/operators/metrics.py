@@ -50,21 +50,27 @@ def revenue_debit_periods_cents(inputs: SeriesInputs) -> DataFrame:
 
 def balance_and_weekly_cents(daily_frame: DataFrame, year_aware: bool = False) -> DataFrame:
     """Per application: mean of the filled daily balance over days after anchor − 180, and the mean of
-    the distinct (week, week total) pairs of days with revenue, both in cents rounded half away from zero."""
+    the distinct (week, week total) pairs of days with revenue, both in cents rounded half away from zero.
+
+    One pass over the daily frame: days are first grouped by application, week
+    and week total (so each distinct pair is one group, carrying its partial
+    balance sums), then by application. Both groupings are clustered by the
+    application key the daily frame is already partitioned on, so the frame is
+    built once and no further exchange is needed.
+    """
     after_180 = F.col("date") > F.date_sub("anchor_day", 180)
-    balance = daily_frame.groupBy(*APP_KEYS).agg(
+    week = iso_week_monday("date") if year_aware else F.weekofyear("date")
+    pairs = daily_frame.groupBy(*APP_KEYS, week.alias("week"), "weekly_cents").agg(
         F.sum(F.when(after_180, F.col("revised_cents"))).alias("adb_sum"),
         F.count(F.when(after_180, F.col("revised_cents"))).alias("adb_n"),
     )
-    week = iso_week_monday("date") if year_aware else F.weekofyear("date")
-    weeks = (
-        daily_frame.filter(F.col("weekly_cents").isNotNull())
-        .select(*APP_KEYS, week.alias("week"), "weekly_cents")
-        .distinct()
-        .groupBy(*APP_KEYS)
-        .agg(F.sum("weekly_cents").alias("awr_sum"), F.count("weekly_cents").alias("awr_n"))
+    per_app = pairs.groupBy(*APP_KEYS).agg(
+        F.sum("adb_sum").alias("adb_sum"),
+        F.sum("adb_n").alias("adb_n"),
+        F.sum("weekly_cents").alias("awr_sum"),
+        F.count("weekly_cents").alias("awr_n"),
     )
-    return balance.join(weeks, APP_KEYS, "left").select(
+    return per_app.select(
         *APP_KEYS,
         avg_cents("adb_sum", "adb_n").alias("adb_c"),
         avg_cents("awr_sum", "awr_n").alias("awr_c"),
