@@ -104,7 +104,10 @@ def assign_tier(scores: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def assign_line(tiered: DataFrame, metrics: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Debt capacity, used and remaining capacity, guardrail and credit limit from the tier's terms."""
+    """Debt capacity, used and remaining capacity, guardrail and credit limit from the tier's terms.
+
+    The average risk score is carried through when ``tiered`` has it.
+    """
     terms = tiers.select(F.col("risk_tier").alias("_tier"), "capacity_pct", "guardrail", "approval_step")
     base = tiered.join(metrics.select(*APP_KEYS, "estimated_annual_revenue", "existing_debt_payments_consideration"), APP_KEYS, "left")
     joined = policy_join(base, terms, lambda r, t: r["risk_tier"] == t["_tier"], "left")
@@ -114,8 +117,9 @@ def assign_line(tiered: DataFrame, metrics: DataFrame, tiers: DataFrame) -> Data
     remaining = F.when((capacity - used) > 0, capacity - used).when((capacity - used).isNotNull(), F.lit(0.0))
     guard = F.col("guardrail")
     limit = F.when(remaining <= guard, remaining).when(remaining.isNotNull() & guard.isNotNull(), guard)
+    carried = [c for c in ("average_risk_score",) if c in tiered.columns]
     return joined.select(
-        *APP_KEYS, "risk_tier",
+        *APP_KEYS, *carried, "risk_tier",
         F.when(has_tier, capacity).alias("debt_maximum_capacity"),
         F.when(has_tier, used).alias("debt_used"),
         F.when(has_tier, remaining).alias("debt_remaining_capacity"),
@@ -185,17 +189,22 @@ def cash_advance_offers(lines: DataFrame, metrics: DataFrame, tiers: DataFrame)
 
 
 def score_applications(metrics: DataFrame, bands: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Risk score, tier, credit line and approval amount per application."""
-    factors = risk_factors(metrics)
-    scores = score_factors(factors, bands)
-    tiered = assign_tier(scores, tiers)
+    """Risk score, tier, credit line and approval per application.
+
+    The metrics (one row per application) are read by several branches, so
+    they are checkpointed once into the session's shared checkpoint folder;
+    the stages then run as one chain of joins against the broadcast policy.
+    """
+    from tallyline.config import checkpoint_root
+
+    checkpoint_root(metrics.sparkSession)
+    metrics = metrics.checkpoint()
+    tiered = assign_tier(score_factors(risk_factors(metrics), bands), tiers)
     lines = assign_line(tiered, metrics, tiers)
-    approvals = approval_amounts(lines)
-    return (
-        tiered.join(lines.drop("risk_tier", "approval_step"), APP_KEYS, "left")
-        .join(approvals.drop("credit_limit"), APP_KEYS, "left")
-        .select(*APP_KEYS, "average_risk_score", "risk_tier", "debt_maximum_capacity", "debt_used",
-                "debt_remaining_capacity", "debt_guardrail", "credit_limit", "credit_approval_amount")
+    return lines.select(
+        *APP_KEYS, "average_risk_score", "risk_tier", "debt_maximum_capacity", "debt_used",
+        "debt_remaining_capacity", "debt_guardrail", "credit_limit",
+        round_toward_zero(F.col("credit_limit"), F.col("approval_step")).alias("credit_approval_amount"),
     )
 
 

@@ -490,14 +490,14 @@ def assign_line(spark: SparkSession, folder: str) -> DataFrame:
     from tallyline.operators.decision import assign_line as line
 
     _, tiers = policy(spark, folder)
-    return line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers).drop("approval_step")
+    return line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers).drop("approval_step", "average_risk_score")
 
 
 def approval_amounts(spark: SparkSession, folder: str) -> DataFrame:
     from tallyline.operators.decision import approval_amounts as approvals, assign_line as line
 
     _, tiers = policy(spark, folder)
-    return approvals(line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers))
+    return approvals(line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers).drop("average_risk_score"))
 
 
 def score_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,10 +513,12 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_advance_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Card and capital offers for every scored application, from the tier terms."""
+    from tallyline.config import checkpoint_root
     from tallyline.operators import decision as d
 
     bands, tiers = policy(spark, folder)
-    scored = credit_metrics(spark, folder)
+    checkpoint_root(spark)
+    scored = credit_metrics(spark, folder).checkpoint()
     lines = d.assign_line(d.assign_tier(d.score_factors(d.risk_factors(scored), bands), tiers), scored, tiers)
     return d.cash_advance_offers(lines, scored, tiers)
 
