@@ -466,38 +466,54 @@ def policy(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, folder, "score_bands"), read_input(spark, folder, "tier_terms")
 
 
+def scored_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit metrics checkpointed once (one row per application), for the scoring stages that read them twice."""
+    from tallyline.config import checkpoint_root
+
+    checkpoint_root(spark)
+    return credit_metrics(spark, folder).checkpoint()
+
+
 def risk_factors(spark: SparkSession, folder: str) -> DataFrame:
     from tallyline.operators.decision import risk_factors as factors
 
     return factors(credit_metrics(spark, folder))
 
 
-def score_factors(spark: SparkSession, folder: str) -> DataFrame:
+def _scores(metrics_df: DataFrame, bands: DataFrame) -> DataFrame:
     from tallyline.operators.decision import risk_factors as factors, score_factors as score
 
+    return score(factors(metrics_df), bands)
+
+
+def score_factors(spark: SparkSession, folder: str) -> DataFrame:
     bands, _ = policy(spark, folder)
-    return score(factors(credit_metrics(spark, folder)), bands)
+    return _scores(credit_metrics(spark, folder), bands)
 
 
 def assign_tier(spark: SparkSession, folder: str) -> DataFrame:
     from tallyline.operators.decision import assign_tier as tier
 
-    _, tiers = policy(spark, folder)
-    return tier(score_factors(spark, folder), tiers)
+    bands, tiers = policy(spark, folder)
+    return tier(_scores(credit_metrics(spark, folder), bands), tiers)
 
 
-def assign_line(spark: SparkSession, folder: str) -> DataFrame:
-    from tallyline.operators.decision import assign_line as line
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyline.operators.decision import assign_line as line, assign_tier as tier
+
+    bands, tiers = policy(spark, folder)
+    scored = scored_metrics(spark, folder)
+    return line(tier(_scores(scored, bands), tiers), scored, tiers).drop("average_risk_score")
 
-    _, tiers = policy(spark, folder)
-    return line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers).drop("approval_step", "average_risk_score")
+
+def assign_line(spark: SparkSession, folder: str) -> DataFrame:
+    return _lines(spark, folder).drop("approval_step")
 
 
 def approval_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    from tallyline.operators.decision import approval_amounts as approvals, assign_line as line
+    from tallyline.operators.decision import approval_amounts as approvals
 
-    _, tiers = policy(spark, folder)
-    return approvals(line(assign_tier(spark, folder), credit_metrics(spark, folder), tiers).drop("average_risk_score"))
+    return approvals(_lines(spark, folder))
 
 
 def score_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,12 +529,10 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_advance_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Card and capital offers for every scored application, from the tier terms."""
-    from tallyline.config import checkpoint_root
     from tallyline.operators import decision as d
 
     bands, tiers = policy(spark, folder)
-    checkpoint_root(spark)
-    scored = credit_metrics(spark, folder).checkpoint()
+    scored = scored_metrics(spark, folder)
     lines = d.assign_line(d.assign_tier(d.score_factors(d.risk_factors(scored), bands), tiers), scored, tiers)
     return d.cash_advance_offers(lines, scored, tiers)
 
