@@ -52,9 +52,17 @@ def application_anchors(days_by_login: DataFrame, anchor_by: str = "login") -> D
         return days_by_login.groupBy(*APP_KEYS).agg(F.max("day").alias("anchor_day"))
     if anchor_by != "login":
         raise ValueError(f"anchor_by must be 'login' or 'request', not {anchor_by!r}")
-    logins = days_by_login.groupBy(*APP_KEYS, "login_id").agg(F.max("day").alias("login_last"))
-    per_login = logins.groupBy("login_id").agg(F.max("login_last").alias("login_anchor"))
-    return logins.join(per_login, "login_id").groupBy(*APP_KEYS).agg(F.max("login_anchor").alias("anchor_day"))
+    return anchors_of_rows(rows_with_login_anchor(days_by_login))
+
+
+def rows_with_login_anchor(days_by_login: DataFrame) -> DataFrame:
+    """The per-login-day rows, each with its login's anchor day (a login without a name has none)."""
+    return days_by_login.join(login_anchors_from_days(days_by_login), "login_id")
+
+
+def anchors_of_rows(rows: DataFrame) -> DataFrame:
+    """Each application's anchor: the latest anchor day among its rows."""
+    return rows.groupBy(*APP_KEYS).agg(F.max("anchor_day").alias("anchor_day"))
 
 
 def application_days(days_by_login: DataFrame) -> DataFrame:
@@ -161,18 +169,25 @@ class SeriesInputs:
 
                 checkpoint_root(by_login.sparkSession)
                 by_login = by_login.checkpoint()
+        if anchor_by not in ("login", "request"):
+            raise ValueError(f"anchor_by must be 'login' or 'request', not {anchor_by!r}")
         self.by_login = by_login
         self.app_days = application_days(self.by_login)
-        self.anchors = application_anchors(self.by_login, anchor_by)
+        if anchor_by == "request":
+            self.anchors = application_anchors(self.by_login, "request")
+            self.row_days = self.by_login.join(self.anchors, APP_KEYS)
+        else:
+            # The application anchors come from the same login-anchored rows
+            # the period sums read, so the login anchors are computed once.
+            self.row_days = rows_with_login_anchor(self.by_login)
+            self.anchors = anchors_of_rows(self.row_days)
 
     def daily(self, year_aware: bool = False, bounds: tuple | None = None) -> DataFrame:
         return daily_frame(self.app_days, self.anchors, year_aware=year_aware, bounds=bounds)
 
     def row_anchor_days(self) -> DataFrame:
         """The per-login-day table with each row's own anchor day (login's, or the application's)."""
-        if self.anchor_by == "request":
-            return self.by_login.join(self.anchors, APP_KEYS)
-        return self.by_login.join(login_anchors_from_days(self.by_login), "login_id")
+        return self.row_days
 
 
 def daily_series(typed: DataFrame, year_aware: bool = False, bounds: tuple | None = None,
