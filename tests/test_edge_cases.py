@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from builders import bronze, numbered, txn
 from tallyline.operators.enrich import typed_transactions
 from tallyline.operators.metrics import credit_metrics
@@ -82,3 +85,32 @@ def test_time_of_day_counts_on_its_day(spark):
     rows = [txn(date="2024-01-01 14:30:00", deposits="10", balance="7", description="a")]
     days = {r["date"]: r for r in daily_of(spark, rows)}
     assert days[dt.date(2024, 1, 1)]["daily_revenue"] == 10.0
+
+
+def brute_force_anchors(rows, anchor_by):
+    """Application anchors computed row by row in Python."""
+    def day(r):
+        return dt.date.fromisoformat(r["date"])
+
+    apps = {(r["email"], r["request_id"]) for r in rows}
+    if anchor_by == "request":
+        return {a: max(day(r) for r in rows if (r["email"], r["request_id"]) == a) for a in apps}
+    login_last = {}
+    for r in rows:
+        login_last[r["login_id"]] = max(login_last.get(r["login_id"], day(r)), day(r))
+    return {a: max(login_last[r["login_id"]] for r in rows if (r["email"], r["request_id"]) == a) for a in apps}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["R1", "R2", "R3"]), st.sampled_from(["L1", "L2"]), st.integers(0, 400)),
+                min_size=1, max_size=12),
+       st.sampled_from(["login", "request"]))
+def test_anchors_match_brute_force(spark, picks, anchor_by):
+    start = dt.date(2024, 1, 1)
+    rows = [txn(request_id=req, login_id=login, date=(start + dt.timedelta(days=d)).isoformat(), deposits="1",
+                description=f"t{i}") for i, (req, login, d) in enumerate(picks)]
+    expected = brute_force_anchors(rows, anchor_by)
+    series = daily_series(typed_transactions(bronze(spark, numbered(rows))), anchor_by=anchor_by)
+    got = {(r["email"], r["request_id"]): r["most_recent_statement_date"].date()
+           for r in series.select("email", "request_id", "most_recent_statement_date").distinct().collect()}
+    assert got == expected
