@@ -105,14 +105,19 @@ class AnalysisResult:
 
 
 def analyze(lake: Lake, spark: SparkSession, year_aware: bool = False, anchor_by: str = "login",
-            bounds: tuple | None = None) -> AnalysisResult:
+            bounds: tuple | None = None, table_names: dict[str, str] | None = None) -> AnalysisResult:
     """Silver to the enriched, quarantine, daily and credit-metrics tables, each replaced.
 
     Silver is reduced once to one row per application, login and day, which is
     written first; the login anchors, the enriched rows' anchor columns, the
     daily series and the metrics all start from that table. The daily table is
     written and read back for the metrics, so the series is computed once.
+    ``table_names`` maps ``enriched_transactions``, ``daily_series`` or
+    ``credit_metrics`` to another table name under the lake, so each is
+    written once where it is wanted.
     """
+    names = {"enriched_transactions": "enriched_transactions", "daily_series": "daily_series",
+             "credit_metrics": "credit_metrics", **(table_names or {})}
     from tallyline.operators.enrich import with_anchor_columns
     from tallyline.operators.series import login_anchors_from_days, login_days
 
@@ -124,18 +129,18 @@ def analyze(lake: Lake, spark: SparkSession, year_aware: bool = False, anchor_by
     overwrite_table(quarantined_rows(silver), lake.path("quarantined_rows"), lake.fmt)
     anchors = login_anchors_from_days(by_login)
     enriched = enriched_transactions(silver, keep_lineage=True, login_anchors=anchors)
-    overwrite_table(enriched, lake.path("enriched_transactions"), lake.fmt)
+    overwrite_table(enriched, lake.path(names["enriched_transactions"]), lake.fmt)
 
     inputs = SeriesInputs(None, anchor_by, by_login=by_login)
     overwrite_table(inputs.daily(year_aware, bounds), lake.path("_daily_frame"), lake.fmt)
     frame = lake.read(spark, "_daily_frame")
-    overwrite_table(publish_daily(frame), lake.path("daily_series"), lake.fmt)
+    overwrite_table(publish_daily(frame), lake.path(names["daily_series"]), lake.fmt)
     metrics = metrics_from_parts(revenue_debit_periods_cents(inputs), balance_and_weekly_cents(frame, year_aware))
-    overwrite_table(metrics, lake.path("credit_metrics"), lake.fmt)
+    overwrite_table(metrics, lake.path(names["credit_metrics"]), lake.fmt)
     return AnalysisResult(
-        enriched=lake.read(spark, "enriched_transactions").select(*ENRICHED_COLUMNS),
-        daily=lake.read(spark, "daily_series"),
-        metrics=lake.read(spark, "credit_metrics"),
+        enriched=lake.read(spark, names["enriched_transactions"]).select(*ENRICHED_COLUMNS),
+        daily=lake.read(spark, names["daily_series"]),
+        metrics=lake.read(spark, names["credit_metrics"]),
         quarantine=lake.read(spark, "quarantined_rows"),
     )
 
@@ -157,21 +162,25 @@ MODEL_NAMES = [
 
 
 def materialize_models(lake: Lake, spark: SparkSession) -> DataFrame:
-    """Rebuilds the five analysis models as tables under ``<lake>/models`` and reports their row counts."""
-    result = analyze(lake, spark)
-    silver = read_table(spark, lake.silver, lake.fmt)
-    models = {
-        "stg_transactions": silver,
-        "int_transactions_enriched": result.enriched,
+    """Rebuilds the five analysis models as tables under ``<lake>/models`` and reports their row counts.
+
+    The enriched, daily and metrics models are written by the analysis itself
+    under their model names (no second copy); staging is silver rewritten and
+    the calendar is generated.
+    """
+    written = {
+        "enriched_transactions": "models/int_transactions_enriched",
+        "daily_series": "models/fct_daily_transactions_by_customer",
+        "credit_metrics": "models/fct_credit_metrics_by_customer",
+    }
+    analyze(lake, spark, table_names=written)
+    others = {
+        "stg_transactions": read_table(spark, lake.silver, lake.fmt),
         "dim_calendar": calendar_days(),
-        "fct_daily_transactions_by_customer": result.daily,
-        "fct_credit_metrics_by_customer": result.metrics,
     }
-    counts = []
-    for name in MODEL_NAMES:
-        path = lake.path(f"models/{name}")
-        overwrite_table(models[name], path, lake.fmt)
-        counts.append((name, read_table(spark, path, lake.fmt).count()))
+    for name, df in others.items():
+        overwrite_table(df, lake.path(f"models/{name}"), lake.fmt)
+    counts = [(name, read_table(spark, lake.path(f"models/{name}"), lake.fmt).count()) for name in MODEL_NAMES]
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
