@@ -31,12 +31,12 @@ PIECES = 1 + len(BEGINNINGS)
 # Bounds of the labelled sample that a model is fitted on.
 SAMPLE_ROWS = 16_000
 SAMPLE_BYTES = 64 * 1024 * 1024
-EPOCHS = 6
-BATCH = 128
+EPOCHS = 20
+BATCH = 64
 RATE = 0.1
-DECAY = 1e-5
-# Pieces in fewer texts of the sample say nothing.
-LEAST_TEXTS = 4
+DECAY = 1e-4
+# How far (G-test) a piece's share of toxic texts must be from that of all texts for the piece to count.
+LEAST_EVIDENCE = 15.0
 
 
 class Model(NamedTuple):
@@ -82,15 +82,32 @@ def _probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def _telling(doc: np.ndarray, pieces: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Whether the texts with each piece are toxic clearly more or less often than all texts."""
+    held = np.unique(np.repeat(doc, PIECES) << HASH_BITS | pieces.ravel())
+    piece = held & ((1 << HASH_BITS) - 1)
+    n = np.bincount(piece, minlength=1 << HASH_BITS).astype(float)
+    toxic = np.bincount(piece, labels[held >> HASH_BITS], 1 << HASH_BITS)
+    share = min(max(float(labels.mean()), 1e-6), 1 - 1e-6)
+    part = lambda k, expected: np.where(k > 0, k * np.log(np.maximum(k, 1) / np.maximum(expected, 1e-9)), 0)
+    return 2 * (part(toxic, n * share) + part(n - toxic, n * (1 - share))) >= LEAST_EVIDENCE
+
+
 def fit(rows: DataFrame) -> Model:
     """Fits a model on a bounded sample of rows with a text and a label (1 toxic, 0 not); no rows give a model that scores 0."""
     sample = labelled_sample(rows, SAMPLE_ROWS, SAMPLE_BYTES)
-    labels = sample["label"].to_numpy().astype(np.float32)
+    return fit_texts(sample["text"], sample["label"].to_numpy().astype(np.float32))
+
+
+def fit_texts(texts, labels: np.ndarray) -> Model:
+    """Fits a model on a column of texts and their labels."""
     if not len(labels):
         return Model(-30.0, np.zeros((1 << HASH_BITS, 1 + FACTORS), np.float32))
-    doc, word, pieces = _described(sample["text"])
-    seen = np.bincount(pieces[word].ravel(), minlength=1 << HASH_BITS)
-    pieces[seen[pieces] < LEAST_TEXTS] = 0
+    doc, word, pieces = _described(texts)
+    telling = _telling(doc, pieces[word], labels)
+    pieces[~telling[pieces]] = 0
+    some = pieces.any(1)[word]
+    doc, word = doc[some], word[some]
     random = np.random.default_rng(7)
     weights = np.zeros((1 << HASH_BITS, 1 + FACTORS), np.float32)
     weights[1:, 1:] = random.normal(0, 0.01, (len(weights) - 1, FACTORS))
@@ -121,7 +138,7 @@ def fit(rows: DataFrame) -> Model:
             squares[touched] += step ** 2
             weights[touched] -= RATE * step / np.sqrt(squares[touched])
             weights[0] = 0
-    weights[seen < LEAST_TEXTS] = 0
+    weights[~telling] = 0
     return Model(bias, weights)
 
 
