@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyline.config import work_folder
 from tallyline.llm.scratch import Scratch, bounded_batches
+from tallyline.llm.workers import batch_work
 
 # Payloads of at least this size are stored once.
 LEAST_BYTES = 100
@@ -162,7 +163,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
                          .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("of", "first"))
     refers_to = F.when(F.col("page_id").eqNullSafe(F.col("first")), None).otherwise(F.col("first"))
     decided = keyed.join(first, F.col("digest") == F.col("of"), "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
-    index = scratch.keep(decided.mapInArrow(_writer(folder, date), _INDEX))
+    index = scratch.keep(decided.mapInArrow(batch_work(_writer(folder, date)), _INDEX))
     scratch.clear()
     return index
 
@@ -202,7 +203,7 @@ def read_records(index: DataFrame) -> DataFrame:
     """
     bounded_batches(index.sparkSession)
     places = index.select("file", "frame", "start", "length")
-    return places.repartition("file", "frame").sortWithinPartitions("file", "frame", "start").mapInArrow(_read_batches, _READ)
+    return places.repartition("file", "frame").sortWithinPartitions("file", "frame", "start").mapInArrow(batch_work(_read_batches), _READ)
 
 
 def archive_folder(spark) -> str:

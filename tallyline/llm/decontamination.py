@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.scratch import Scratch
 from tallyline.llm.words import WORD_BYTES, binary_column, number_words, split_words
+from tallyline.llm.workers import batch_work, group_work
 
 # Words of a benchmark passage that count as a leak when they stand together in a document.
 WINDOW = 10
+# Text of one segment of the index.
+SEGMENT_BYTES = 12 * 1024 * 1024
 # Benchmark text that one search carries to every segment.
 BLOCK_BYTES = 4 * 1024 * 1024
 
@@ -28,9 +31,21 @@ _INDEX = "segment string, term binary, positions binary, doc_ids array<bigint>,
 _FOUND = "segment string, document int, doc_id bigint, n_words bigint, matches array<struct<item:string,first:int,last:int>>"
 
 
+def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches put together until they reach ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(batches):
+    for number, batch in enumerate(_joined(batches, SEGMENT_BYTES)):
         words = split_words(batch.column(1), WORD_BYTES, lower=True)
         codes, terms = number_words(words)
         n = len(terms)
@@ -58,7 +73,7 @@ def build_index(docs: DataFrame, scratch: Scratch) -> DataFrame:
     to the next; one more row per segment, without a term, lists its documents.
     """
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return scratch.save(columns.mapInArrow(_index_batches, _INDEX))
+    return scratch.save(columns.mapInArrow(batch_work(_index_batches), _INDEX))
 
 
 def _member(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -186,7 +201,7 @@ def search(index: DataFrame, items: DataFrame, window: int | None = WINDOW, with
         wanted = spark.createDataFrame([(bytearray(t),) for t in terms] + [(None,)], "wanted binary")
         sent = spark.sparkContext.broadcast(phrases)
         found = (index.join(F.broadcast(wanted), F.col("term").eqNullSafe(F.col("wanted")), "left_semi")
-                 .groupBy("segment").applyInArrow(_searcher(sent, within), _FOUND))
+                 .groupBy("segment").applyInArrow(group_work(_searcher(sent, within)), _FOUND))
         parts = found if parts is None else parts.unionByName(found)
     return parts.groupBy("segment", "document").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.samples import labelled_sample
 from tallyline.llm.scratch import bounded_batches
 from tallyline.llm.words import text_bytes
+from tallyline.llm.workers import batch_work
 
 UNKNOWN = "und"
 # Letter sequences are hashed to this many columns.
@@ -140,7 +141,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     bounded_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(_predictor(sent), "doc_id bigint, lang_pred string, score double"))
+            .mapInArrow(batch_work(_predictor(sent)), "doc_id bigint, lang_pred string, score double"))
 
 
 def label_documents(docs: DataFrame, model: Model) -> DataFrame:
@@ -160,4 +161,4 @@ def label_documents(docs: DataFrame, model: Model) -> DataFrame:
             columns = [names.cast(c.type) if k == lang else c for k, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pc.not_equal(names, UNKNOWN))
 
-    return docs.mapInArrow(batches, docs.schema)
+    return docs.mapInArrow(batch_work(batches), docs.schema)

@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.scratch import Scratch
 from tallyline.llm.words import UNSPACED_BYTES, binary_column, long_array, number_words, one_array, runs, split_words
+from tallyline.llm.workers import group_work, pair_work
 
 # Words of a passage that count as a repeat.
 WINDOW = 13
 # Period and residues: every difference modulo the period is one of two residues.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
+# Text of the documents that are handled together.
+SEGMENT_BYTES = 16 * 1024 * 1024
 # Bytes of hashes that one task compares at a time.
 BUCKET_BYTES = 24 * 1024 * 1024
 
@@ -96,9 +99,10 @@ class _Segment:
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
-    for number, batch in enumerate(batches):
-        yield pa.RecordBatch.from_arrays([pa.array([f"{task}-{number}"] * len(batch), pa.string()), *batch.columns], names=["segment", "doc_id", "text"])
+    task, size = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([f"{task}-{size // SEGMENT_BYTES}"] * len(batch), pa.string()), *batch.columns], names=["segment", "doc_id", "text"])
+        size += batch.nbytes
 
 
 def _dealt(segment: str, hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Table:
@@ -211,9 +215,9 @@ def cut_repeats(docs: DataFrame, scratch: Scratch, window: int = WINDOW) -> Data
     size = segments.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     by_segment = segments.groupBy("segment")
-    anchors = by_segment.applyInArrow(_send_anchors(window, buckets), _HASHES)
-    anchor_flags = scratch.save(anchors.groupBy("bucket").applyInArrow(_shared_anchors, _FLAGS))
-    windows = by_segment.cogroup(anchor_flags.groupBy("segment")).applyInArrow(_send_windows(window, buckets), _HASHES)
-    window_flags = windows.groupBy("bucket").applyInArrow(_earlier_windows, _FLAGS)
+    anchors = by_segment.applyInArrow(group_work(_send_anchors(window, buckets)), _HASHES)
+    anchor_flags = scratch.save(anchors.groupBy("bucket").applyInArrow(group_work(_shared_anchors), _FLAGS))
+    windows = by_segment.cogroup(anchor_flags.groupBy("segment")).applyInArrow(pair_work(_send_windows(window, buckets)), _HASHES)
+    window_flags = windows.groupBy("bucket").applyInArrow(group_work(_earlier_windows), _FLAGS)
     flags = anchor_flags.withColumn("windows", F.lit(False)).unionByName(window_flags.withColumn("windows", F.lit(True)))
-    return by_segment.cogroup(scratch.save(flags).groupBy("segment")).applyInArrow(_cut(window), _RESULT)
+    return by_segment.cogroup(scratch.save(flags).groupBy("segment")).applyInArrow(pair_work(_cut(window)), _RESULT)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.config import work_folder
 
 # Texts reach Python in batches of at most this size, which bounds the memory of a task.
-BATCH_BYTES = 24 * 1024 * 1024
+BATCH_BYTES = 8 * 1024 * 1024
 
 
 def bounded_batches(spark: SparkSession) -> None:

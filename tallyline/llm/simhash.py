@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.components import connected_components, merge_labels
 from tallyline.llm.scratch import Scratch
 from tallyline.llm.words import UNSPACED_BYTES, runs, split_words
+from tallyline.llm.workers import batch_work, group_work
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -155,7 +156,7 @@ def link_fingerprints(prints: DataFrame, distance: int, scratch: Scratch) -> Dat
                 .select("fingerprint", "blocks", "key", "part", met.alias("m"))
                 .select("fingerprint", "part", "m.low", "m.high", F.xxhash64("blocks", "key", "m.low", "m.high").alias("comparison"))
                 .withColumn("task", F.pmod("comparison", F.lit(1 + rows // TASK_ROWS))))
-    return compared.groupBy("task").applyInArrow(_compare(distance), "a bigint, b bigint")
+    return compared.groupBy("task").applyInArrow(group_work(_compare(distance)), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -168,7 +169,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, distance: int
     """
     scratch = Scratch(docs.sparkSession, "near_duplicates")
     rows = scratch.save(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                        .mapInArrow(_fingerprint_batches(length), "doc_id bigint, fingerprint bigint"))
+                        .mapInArrow(batch_work(_fingerprint_batches(length)), "doc_id bigint, fingerprint bigint"))
     prints = scratch.save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     reached = connected_components(link_fingerprints(prints, distance, scratch), scratch)
     rooted = scratch.save(prints.join(reached, F.col("fingerprint") == F.col("a"), "left")

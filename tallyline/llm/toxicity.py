@@ -4,7 +4,9 @@ Each distinct word of a text is described by hashed pieces: the word itself
 and its beginnings. A piece has a weight and a short vector; a word has the
 sums of its pieces. The score adds the words' weights and, for each pair of
 words, the product of their vectors, so that a pair can count for more than
-its words do: an insult near the mention of a group, say.
+its words do: an insult beside the mention of a group, say. Pieces that occur
+in toxic texts just as often as in all texts are left out, so a pair counts
+only if its words by themselves are telling to some degree.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.samples import labelled_sample
 from tallyline.llm.scratch import bounded_batches
 from tallyline.llm.words import WORD_BYTES, number_words, one_array, split_words
+from tallyline.llm.workers import batch_work
 
 HASH_BITS = 18
 FACTORS = 4
@@ -165,7 +168,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
     bounded_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_scorer(sent), "doc_id bigint, score double")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(batch_work(_scorer(sent)), "doc_id bigint, score double")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
