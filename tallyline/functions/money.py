@@ -1,8 +1,8 @@
 """Money as text in, exact cents inside, doubles out.
 
 Statement amounts arrive as text such as ``'1,200.50'``, ``''`` or ``'N/A'``.
-They are parsed once into ``decimal(18,2)`` and carried as ``bigint`` cents
-through every sum and average, so totals are exact to the cent whatever the
+Single amounts are published as the numbers they are. For sums and averages
+they are parsed into ``decimal(18,2)`` and carried as ``bigint`` cents, so totals are exact to the cent whatever the
 order Spark adds them in. Averages are rounded half away from zero with
 integer arithmetic, which avoids the double-rounding of ``round(avg(x), 2)``.
 """
@@ -25,6 +25,12 @@ def parse_money(c: Column | str) -> Column:
     return F.replace(F.trim(_col(c)), F.lit(","), F.lit("")).try_cast(MONEY)
 
 
+def money_double(c: Column | str) -> Column:
+    """Money text to the double it states, unrounded; blank or non-numeric is NULL."""
+    text = F.replace(F.trim(_col(c)), F.lit(","), F.lit(""))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def money_cents(c: Column | str) -> Column:
     """Money text to signed ``bigint`` cents, NULL when unreadable."""
     return (parse_money(c) * F.lit(100)).cast("long")
@@ -35,11 +41,6 @@ def cents_to_double(c: Column | str) -> Column:
     return (_col(c) / F.lit(100)).cast("double")
 
 
-def decimal_to_cents(c: Column | str) -> Column:
-    """A numeric value rounded half away from zero to whole cents."""
-    return (_col(c).cast(DecimalType(38, 10)) * F.lit(100)).cast(DecimalType(38, 0)).cast("long")
-
-
 def half_away_div(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` rounded half away from zero to an integer.
 

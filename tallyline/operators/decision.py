@@ -304,40 +304,38 @@ def advance_status(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
 # N/A, "count" a whole number (0 when missing), "given" the report's own
 # years-in-business text.
 REPORT_SECTIONS = [
-    ("Risk Tier Estimation", [
-        ("Average Risk Score", "average_risk_score", "score"),
-        ("Average daily Balance to Estimated Monthly Revenue", "average_daily_balance_to_estimated_monthly_revenue", "pct"),
-        ("Debt/Revenue Ratio", "debt_revenue_ratio", "pct"),
-        ("Change in estimated Bank Revenue Q over Q (Bank)", "change_in_estimated_bank_revenue_qoq", "pct"),
-        ("Current Balance to Avg Balance in last 6 months", "current_balance_to_avg_balance_in_last_6_months", "pct"),
-        ("Years in Business", None, "given"),
-        ("Monthly burn", "monthly_burn", "money"),
-        ("Runway (Months)", "runway_months", "number"),
+    ("risk", [
+        ("risk score (mean)", "average_risk_score", "score"),
+        ("daily balance / monthly revenue", "average_daily_balance_to_estimated_monthly_revenue", "pct"),
+        ("debt / revenue", "debt_revenue_ratio", "pct"),
+        ("revenue growth by quarter", "change_in_estimated_bank_revenue_qoq", "pct"),
+        ("balance now / 6-month mean", "current_balance_to_avg_balance_in_last_6_months", "pct"),
+        ("time in business", None, "given"),
+        ("burn per month", "monthly_burn", "money"),
+        ("months of runway", "runway_months", "number"),
     ]),
-    ("Line Assignment", [
-        ("Maximum Debt Capacity", "debt_maximum_capacity", "money"),
-        ("Already Used", "debt_used", "money"),
-        ("Remaining Capacity", "debt_remaining_capacity", "money"),
-        ("Guardrail", "debt_guardrail", "money"),
-        ("Credit Limit", "credit_limit", "money"),
+    ("credit line", [
+        ("debt capacity", "debt_maximum_capacity", "money"),
+        ("debt in use", "debt_used", "money"),
+        ("debt capacity left", "debt_remaining_capacity", "money"),
+        ("upper bound of the tier", "debt_guardrail", "money"),
+        ("line", "credit_limit", "money"),
+        ("amount approved", "credit_approval_amount", "money"),
     ]),
-    ("Approval Amount", [
-        ("Approval Amount", "credit_approval_amount", "money"),
+    ("card advance", [
+        ("revenue per week", "average_weekly_revenue", "money"),
+        ("revenue per day", "average_calculated_daily_revenue", "money"),
+        ("withdrawn per day", "daily_withdrawal", "money"),
+        ("most on offer", "card_max_approval_amount", "money"),
+        ("amount approved", "card_approval_amount", "money"),
     ]),
-    ("Card's MCA", [
-        ("Avg Weekly Revenue", "average_weekly_revenue", "money"),
-        ("Avg Calculated Daily Revenue", "average_calculated_daily_revenue", "money"),
-        ("Daily withdrawal", "daily_withdrawal", "money"),
-        ("MAX approval amount", "card_max_approval_amount", "money"),
-        ("Card Approval Amount", "card_approval_amount", "money"),
-    ]),
-    ("Capital MCA", [
-        ("Risk Tier", "risk_tier", "text"),
-        ("Length Multiplier (in weeks)", "length_multiplier_in_weeks", "count"),
-        ("Repayment Frequency (daily, weekly, monthly)", "repayment_frequency", "text"),
-        ("Max Approval Amount", "capital_max_approval_amount", "money"),
-        ("Capital MCA Approval Amount", "capital_mca_approval_amount", "money"),
-        ("Capital+ Approval Amount", "capital_approval_amount", "money"),
+    ("capital advance", [
+        ("tier", "risk_tier", "text"),
+        ("weeks to repay", "length_multiplier_in_weeks", "count"),
+        ("repaid every", "repayment_frequency", "text"),
+        ("most on offer", "capital_max_approval_amount", "money"),
+        ("amount approved", "capital_mca_approval_amount", "money"),
+        ("amount approved beside the line", "capital_approval_amount", "money"),
     ]),
 ]
 

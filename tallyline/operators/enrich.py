@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.config import stored
 from tallyline.functions.dates import LOOKBACK_DAYS, cutoff_columns, day_start, iso_day
-from tallyline.functions.money import cents_to_double, money_cents
+from tallyline.functions.money import money_cents, money_double
 from tallyline.schemas import ENRICHED_COLUMNS, STATEMENT_COLUMNS
 
 MONEY_TEXT_COLUMNS = ["account_balance", "withdrawals", "deposits", "balance"]
@@ -34,13 +35,13 @@ def typed_transactions(silver: DataFrame) -> DataFrame:
         elif c == "date":
             cols.append(F.col("day"))
         elif c in MONEY_TEXT_COLUMNS:
-            cols.append(money_cents(c).alias(f"{c}_cents"))
+            cols += [money_double(c).alias(c), money_cents(c).alias(f"{c}_cents")]
         else:
             cols.append(F.col(c))
     typed = silver.withColumn("day", day).filter(F.col("day").isNotNull()).select(*cols)
     return typed.withColumns({
-        "is_revenue": F.col("deposits_cents") > 0,
-        "is_debit": F.col("withdrawals_cents") > 0,
+        "is_revenue": F.col("deposits") > 0,
+        "is_debit": F.col("withdrawals") > 0,
     })
 
 
@@ -80,9 +81,11 @@ def enriched_rows(typed: DataFrame, login_anchors: DataFrame | None = None) -> D
     """Typed rows joined to their login's anchor day (internal, keeps lineage and cents).
 
     ``login_anchors`` (login_id, anchor_day) may be given when already reduced,
-    for instance from the per-day table; otherwise it is aggregated here.
+    for instance from the per-day table; otherwise it is aggregated here. The
+    anchors are a written table before the join: only then can Spark split the
+    rows of a login that holds a large share of them.
     """
-    anchors = login_anchors if login_anchors is not None else login_anchor_days(typed)
+    anchors = stored(login_anchors if login_anchors is not None else login_anchor_days(typed), "login-anchors")
     return typed.join(anchors, "login_id")
 
 
@@ -94,8 +97,6 @@ def enriched_transactions(silver: DataFrame, keep_lineage: bool = False,
     for c in ENRICHED_COLUMNS:
         if c == "date":
             out.append(day_start("day").alias("date"))
-        elif c in MONEY_TEXT_COLUMNS:
-            out.append(cents_to_double(f"{c}_cents").alias(c))
         else:
             out.append(F.col(c))
     lineage = [F.col("batch_id"), F.col("line_no")] if keep_lineage else []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,8 @@ def preview_rows(df: DataFrame, order: list, n: int = 10) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-READ_ONLY = re.compile(r"^\s*(\(\s*)*(select|with|values|table|show|describe|desc|explain)\b", re.IGNORECASE)
+# Statements that only list or describe; everything else must be a query.
+LISTING = re.compile(r"^\s*(show|describe|desc|explain)\b", re.IGNORECASE)
 
 
 class ReadOnlyViolation(ValueError):
@@ -70,10 +72,17 @@ class ReadOnlyViolation(ValueError):
 
 
 def run_query(spark: SparkSession, sql_text: str) -> DataFrame:
-    """Runs one read-only SQL statement over the registered models; other statements are refused."""
-    text = sql_text.strip().rstrip(";")
-    if ";" in text or not READ_ONLY.match(text):
-        raise ReadOnlyViolation("only a single read-only query is allowed")
+    """Runs one read-only SQL statement over the registered models; other statements are refused.
+
+    Spark's parser decides: only a query can stand in parentheses, whatever
+    its first word is, and a semicolon inside a text is no second statement.
+    """
+    text = sql_text.strip().rstrip("; \n\t")
+    if not LISTING.match(text):
+        try:
+            spark.sql(f"SELECT * FROM (\n{text}\n)")
+        except ParseException as error:
+            raise ReadOnlyViolation("only a single read-only query is allowed") from error
     return spark.sql(text)
 
 

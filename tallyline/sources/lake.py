@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from tallyline.config import stored
+
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -106,17 +108,17 @@ def first_batch_rows(rows: DataFrame, keys: list[str], order_by: str, null_as_em
 
     Equals applying the batches one by one in ``order_by`` order to an
     insert-only table: the first batch holding a key inserts all its rows with
-    that key, later ones insert none. A grouped minimum (partially aggregated
-    before the shuffle) joined back on the key; adaptive execution splits a key
-    holding a large share of the rows across tasks. Both sides grow with the
-    data, so the join is pinned to a sort-merge join rather than a broadcast.
+    that key, later ones insert none. Only keys landed in more than one batch
+    need comparing; those are few and are written as a table first, so that
+    Spark can split the rows of a key that holds a large share of them.
     """
     keyed = rows.select("*", *_key_columns(rows, keys, null_as_empty))
     key_names = [f"_key_{k}" for k in keys]
-    first = keyed.groupBy(*key_names).agg(F.min(order_by).alias("_first"))
+    batches = keyed.groupBy(*key_names).agg(F.min(order_by).alias("_first"), F.max(order_by).alias("_last"))
+    again = stored(batches.where("_first < _last").drop("_last"), "landed-again")
     return (
-        keyed.join(first.hint("merge"), key_names)
-        .filter(F.col(order_by) == F.col("_first"))
+        keyed.join(again, key_names, "left")
+        .filter(F.col("_first").isNull() | (F.col(order_by) == F.col("_first")))
         .drop("_first", *key_names)
     )
 

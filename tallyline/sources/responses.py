@@ -1,7 +1,7 @@
 """Landed statement API responses: one JSON body per account fetch.
 
-Bodies are parsed on the executors with ``from_json``; validity is tested with
-``try_parse_json`` (cut-off bodies and plain-text errors give NULL). Each
+Bodies are parsed on the executors with ``from_json``, which also tells which
+are no JSON (cut off, or plain-text errors), whatever their size. Each
 transaction object is kept as its raw JSON text and read as a string map, so
 unknown keys survive and a numeric ``Balance`` can be told from a text one.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 BODY_SCHEMA = (
     "Login struct<Id: string>, RequestId string, "
-    "Statements array<struct<Id: string, AccountId: string, Transactions: array<string>>>"
+    "Statements array<struct<Id: string, AccountId: string, Transactions: array<string>>>, _malformed string"
 )
 
 # Transaction keys of a statement response, in document order.
@@ -37,15 +37,15 @@ def _transaction_count(doc: F.Column) -> F.Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each landed row with its parsed document and outcome: ok, empty, unreadable or failed."""
-    valid = F.try_parse_json("body").isNotNull()
-    doc = F.from_json("body", BODY_SCHEMA)
+    doc = F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
     outcome = (
         F.when(F.col("status_code") != 200, F.lit("failed"))
         .when(~F.col("_valid"), F.lit("unreadable"))
         .when(_transaction_count(F.col("_doc")) == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
-    return responses.withColumns({"_valid": valid, "_doc": doc}).withColumn("outcome", outcome)
+    valid = F.col("_doc").isNotNull() & F.col("_doc._malformed").isNull()
+    return responses.withColumn("_doc", doc).withColumn("_valid", valid).withColumn("outcome", outcome)
 
 
 def statement_reject_counts(responses: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def statement_reject_counts(responses: DataFrame) -> DataFrame:
 
 def _numeric_text(raw: F.Column, key: str) -> F.Column:
     """True when the raw JSON object's ``key`` holds a number rather than a string."""
-    return raw.rlike(rf'"{key}"\s*:\s*-?[0-9]')
+    return raw.rlike(rf'(?i)"{key}"\s*:\s*-?[0-9]')
 
 
 def _as_text(raw: F.Column, value: F.Column, key: str) -> F.Column:
@@ -141,32 +141,39 @@ def response_transactions(responses: DataFrame, usable_ids: DataFrame) -> tuple[
         F.posexplode(all_txns).alias("idx", "raw"),
     ).select(
         "response_id", (F.col("idx") + 1).cast("long").alias("seq"), "account_id", "login_id", "request_id", "raw",
-        F.from_json("raw", "map<string,string>").alias("_m"),
+        _lower_keys(F.from_json("raw", "map<string,string>")).alias("_m"),
     )
     return rows, skipped
 
 
+def _lower_keys(entries: F.Column) -> F.Column:
+    """A map with its keys in lower case; of keys that then coincide, the first counts."""
+    return F.aggregate(
+        F.map_entries(entries), F.expr("map()").cast("map<string,string>"),
+        lambda seen, e: F.when(F.map_contains_key(seen, F.lower(e["key"])), seen).otherwise(F.map_concat(seen, F.create_map(F.lower(e["key"]), e["value"]))),
+    )
+
+
 def landed_transaction_rows(rows: DataFrame, extra_keys: list[str]) -> DataFrame:
     """Typed landing rows from :func:`response_transactions`: lower-cased keys as columns."""
     cols = [
         "response_id", "seq", "account_id", "login_id", "request_id",
-        F.col("_m")["Date"].alias("date"),
-        F.col("_m")["Description"].alias("description"),
-        F.col("_m")["Withdrawals"].alias("withdrawals"),
-        F.col("_m")["Deposits"].alias("deposits"),
-        F.col("_m")["Amount"].try_cast("double").alias("amount"),
-        F.col("_m")["Type"].alias("type"),
-        _as_text(F.col("raw"), F.col("_m")["Balance"], "Balance").alias("balance"),
+        F.col("_m")["date"].alias("date"),
+        F.col("_m")["description"].alias("description"),
+        F.col("_m")["withdrawals"].alias("withdrawals"),
+        F.col("_m")["deposits"].alias("deposits"),
+        F.col("_m")["amount"].try_cast("double").alias("amount"),
+        F.col("_m")["type"].alias("type"),
+        _as_text(F.col("raw"), F.col("_m")["balance"], "Balance").alias("balance"),
     ]
-    cols += [F.col("_m")[k].alias(k.lower()) for k in extra_keys]
+    cols += [F.col("_m")[k].alias(k) for k in extra_keys]
     return rows.select(*cols)
 
 
 def unknown_transaction_keys(rows: DataFrame) -> list[str]:
     """Distinct transaction keys beyond the standard ones (a small driver-side list of names)."""
     keys = rows.select(F.explode(F.map_keys("_m")).alias("k")).distinct()
-    known = set(TRANSACTION_KEYS) | {k.lower() for k in TRANSACTION_KEYS}
-    return sorted(r["k"] for r in keys.collect() if r["k"] not in known and r["k"].lower() not in known)
+    return sorted({r["k"] for r in keys.collect()} - {k.lower() for k in TRANSACTION_KEYS})
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:

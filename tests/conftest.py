@@ -12,6 +12,7 @@ def spark():
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("tallyline-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyline-test-checkpoints-"))
     )
