@@ -21,9 +21,11 @@ MOST_SHARE = 0.1
 RUN_BYTES = 32 * 1024 * 1024
 
 # 32 parts that make up the lexicon, and 32 of an eighth of their size for texts with many terms.
-_PARTS = """concat(
-    transform(sequence(0, 31), p -> filter(terms, t -> pmod(t, 32) = p)),
-    transform(sequence(0, 31), p -> filter(filter(terms, t -> pmod(shiftright(t, 5), 8) = 0), t -> pmod(shiftright(t, 8), 32) = p)))"""
+_PARTS = """flatten(transform(
+    flatten(transform(
+        array(terms, transform(filter(terms, t -> pmod(t, 8) = 0), t -> shiftright(t, 3))),
+        some -> transform(sequence(0, 3), p -> filter(some, t -> pmod(t, 4) = p)))),
+    some -> transform(sequence(0, 7), p -> filter(some, t -> pmod(shiftright(t, 2), 8) = p))))"""
 
 
 def _words(text: Column) -> Column:
@@ -76,7 +78,9 @@ def _run_of(doc_id: Column, bounds: list[int]) -> Column:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """Each document (doc_id, text) with the text of the one that follows by descending doc_id; the first follows the last.
+    """Each document (doc_id, text and others) with the columns of the one that follows by descending doc_id.
+
+    They are named next_text and so on. The first document follows the last.
 
     The ids are cut into runs that are ordered one by one; the first document
     of each run is also put at the end of the run before, whose last document
@@ -90,7 +94,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     # One row for each run, the latest first.
     tops = placed.groupBy("run").agg(F.max("doc_id").alias("top")).orderBy(F.desc("run")).collect()
     heads = spark.createDataFrame([(top.top, before.run) for top, before in zip(tops, tops[-1:] + tops[:-1])], "top bigint, into int")
-    copies = docs.join(heads, docs["doc_id"].eqNullSafe(heads["top"])).select("doc_id", "text", F.col("into").alias("run"), F.lit(True).alias("copy"))
+    copies = docs.join(heads, docs["doc_id"].eqNullSafe(heads["top"])).select(*docs.columns, F.col("into").alias("run"), F.lit(True).alias("copy"))
     order = Window.partitionBy("run").orderBy("copy", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
     return (placed.withColumn("copy", F.lit(False)).unionByName(copies)
-            .withColumn("next_text", F.lead("text").over(order)).where(~F.col("copy")).select("doc_id", "text", "next_text"))
+            .select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in docs.columns]).where(~F.col("copy")).drop("run", "copy"))

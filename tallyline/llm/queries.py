@@ -85,13 +85,12 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well fingerprints recognise a text whose second half was replaced by the start of the next document."""
     docs = read_input(spark, sf_dir, "documents").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     terms = fingerprints.lexicon(docs)
-    rows = fingerprints.with_next(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    rows = fingerprints.with_next(fingerprints.add_fingerprint(docs, "text", "own", terms)).withColumn("n_chars", F.char_length("text").cast("long"))
     rows = rows.withColumn("edited", F.expr("concat(substring(text, 1, CAST(n_chars - n_chars DIV 2 AS INT)), substring(next_text, 1, CAST(n_chars DIV 2 AS INT)))"))
-    for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "following")):
-        rows = fingerprints.add_fingerprint(rows, text, name, terms)
+    rows = fingerprints.add_fingerprint(rows, "edited", "changed", terms)
     return rows.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
                        fingerprints.as_text("own").alias("fingerprint"), fingerprints.as_text("changed").alias("edited_fingerprint"),
-                       fingerprints.likeness("own", "changed").alias("near_edited"), fingerprints.likeness("own", "following").alias("near_next"))
+                       fingerprints.likeness("own", "changed").alias("near_edited"), fingerprints.likeness("own", "next_own").alias("near_next"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
