@@ -94,7 +94,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     # One row for each run, the latest first.
     tops = placed.groupBy("run").agg(F.max("doc_id").alias("top")).orderBy(F.desc("run")).collect()
     heads = spark.createDataFrame([(top.top, before.run) for top, before in zip(tops, tops[-1:] + tops[:-1])], "top bigint, into int")
-    copies = docs.join(heads, docs["doc_id"].eqNullSafe(heads["top"])).select(*docs.columns, F.col("into").alias("run"), F.lit(True).alias("copy"))
+    # One row for each run, so 16 bytes for every 32 MB of text.
+    copies = docs.join(F.broadcast(heads), docs["doc_id"].eqNullSafe(heads["top"])).select(*docs.columns, F.col("into").alias("run"), F.lit(True).alias("copy"))
     order = Window.partitionBy("run").orderBy("copy", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
     return (placed.withColumn("copy", F.lit(False)).unionByName(copies)
             .select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in docs.columns]).where(~F.col("copy")).drop("run", "copy"))
