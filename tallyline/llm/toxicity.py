@@ -34,6 +34,8 @@ PIECES = 1 + len(BEGINNINGS)
 # Bounds of the labelled sample that a model is fitted on.
 SAMPLE_ROWS = 16_000
 SAMPLE_BYTES = 64 * 1024 * 1024
+# Texts that are described together while a model is fitted.
+SLICE = 1000
 EPOCHS = 20
 BATCH = 64
 RATE = 0.1
@@ -85,17 +87,41 @@ def _probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def _telling(doc: np.ndarray, pieces: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _slices(texts) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of a column of texts, which bound the memory that describing them takes."""
+    for start in range(0, len(texts), SLICE):
+        yield start, texts.slice(start, SLICE)
+
+
+def _telling(texts, labels: np.ndarray) -> np.ndarray:
     """Whether the texts with each piece are toxic clearly more or less often than all texts."""
-    held = np.unique(np.repeat(doc, PIECES) << HASH_BITS | pieces.ravel())
-    piece = held & ((1 << HASH_BITS) - 1)
-    n = np.bincount(piece, minlength=1 << HASH_BITS).astype(float)
-    toxic = np.bincount(piece, labels[held >> HASH_BITS], 1 << HASH_BITS)
+    n, toxic = np.zeros(1 << HASH_BITS), np.zeros(1 << HASH_BITS)
+    for start, part in _slices(texts):
+        doc, word, pieces = _described(part)
+        held = np.unique(np.repeat(doc, PIECES) << HASH_BITS | pieces[word].ravel())
+        piece = held & ((1 << HASH_BITS) - 1)
+        n += np.bincount(piece, minlength=1 << HASH_BITS)
+        toxic += np.bincount(piece, labels[start + (held >> HASH_BITS)], 1 << HASH_BITS)
     share = min(max(float(labels.mean()), 1e-6), 1 - 1e-6)
     part = lambda k, expected: np.where(k > 0, k * np.log(np.maximum(k, 1) / np.maximum(expected, 1e-9)), 0)
     return 2 * (part(toxic, n * share) + part(n - toxic, n * (1 - share))) >= LEAST_EVIDENCE
 
 
+def _described_by(texts, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_described`` gives, of the words with telling pieces only."""
+    docs, words, rows, known = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, PIECES), np.int64)], 0
+    for start, part in _slices(texts):
+        doc, word, pieces = _described(part)
+        pieces[~telling[pieces]] = 0
+        some = pieces.any(1)
+        number = np.cumsum(some) - 1 + known
+        docs.append(doc[some[word]] + start)
+        words.append(number[word[some[word]]])
+        rows.append(pieces[some])
+        known += int(some.sum())
+    return np.concatenate(docs), np.concatenate(words), np.concatenate(rows)
+
+
 def fit(rows: DataFrame) -> Model:
     """Fits a model on a bounded sample of rows with a text and a label (1 toxic, 0 not); no rows give a model that scores 0."""
     sample = labelled_sample(rows, SAMPLE_ROWS, SAMPLE_BYTES)
@@ -106,11 +132,8 @@ def fit_texts(texts, labels: np.ndarray) -> Model:
     """Fits a model on a column of texts and their labels."""
     if not len(labels):
         return Model(-30.0, np.zeros((1 << HASH_BITS, 1 + FACTORS), np.float32))
-    doc, word, pieces = _described(texts)
-    telling = _telling(doc, pieces[word], labels)
-    pieces[~telling[pieces]] = 0
-    some = pieces.any(1)[word]
-    doc, word = doc[some], word[some]
+    telling = _telling(texts, labels)
+    doc, word, pieces = _described_by(texts, telling)
     random = np.random.default_rng(7)
     weights = np.zeros((1 << HASH_BITS, 1 + FACTORS), np.float32)
     weights[1:, 1:] = random.normal(0, 0.01, (len(weights) - 1, FACTORS))
