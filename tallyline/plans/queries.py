@@ -74,6 +74,14 @@ def analyze_statements_query(spark: SparkSession, folder: str) -> DataFrame:
     return result.metrics
 
 
+def analyze_api_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit metrics of the fetched statement responses, each under its account holder's email."""
+    from tallyline.plans.landing import analyze_responses
+
+    result, _ = analyze_responses(accounts(spark, folder), statement_responses(spark, folder), fresh_lake(spark, "api-statements"))
+    return result.metrics
+
+
 # ---- enrichment ------------------------------------------------------------
 
 
