@@ -23,19 +23,21 @@ RUN_BYTES = 32 * 1024 * 1024
 # 32 parts that make up the lexicon, and 32 of an eighth of their size for texts with many terms.
 _PARTS = """flatten(transform(
     flatten(transform(
-        array(terms, transform(filter(terms, t -> pmod(t, 8) = 0), t -> shiftright(t, 3))),
-        some -> transform(sequence(0, 3), p -> filter(some, t -> pmod(t, 4) = p)))),
-    some -> transform(sequence(0, 7), p -> filter(some, t -> pmod(shiftright(t, 2), 8) = p))))"""
+        array(terms, transform(filter(terms, t -> (t & 7L) = 0L), t -> shiftright(t, 3))),
+        some -> transform(sequence(0L, 3L), p -> filter(some, t -> (t & 3L) = p)))),
+    some -> transform(sequence(0L, 28L, 4L), p -> filter(some, t -> (t & 28L) = p))))"""
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), lambda t: t != "")
+def _terms(text: Column) -> Column:
+    """Hashes of the distinct words of a text."""
+    hashes = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> list[int]:
     """Hashes of the terms that occur in a share of the documents between ``least`` and ``most``."""
     n = docs.count()
-    counts = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
+    counts = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     return sorted(row.term for row in counts.where((F.col("count") >= least * n) & (F.col("count") <= most * n)).select("term").collect())
 
 
@@ -45,9 +47,9 @@ def add_fingerprint(rows: DataFrame, text: str, name: str, terms: list[int]) ->
     A text without any term of the lexicon is described by all of its terms.
     """
     known = F.expr(f"filter(hashes, t -> t IN ({', '.join(map(str, terms))}))") if terms else F.expr("filter(hashes, t -> false)")
-    return (rows.withColumn("hashes", F.transform(_words(F.col(text)), lambda w: F.xxhash64(w)))
+    return (rows.withColumn("hashes", _terms(F.col(text)))
             .withColumn("known", known)
-            .withColumn("terms", F.array_sort(F.when(F.size("known") > 0, F.col("known")).otherwise(F.col("hashes"))))
+            .withColumn("terms", F.sort_array(F.when(F.size("known") > 0, F.col("known")).otherwise(F.col("hashes"))))
             .withColumn("parts", F.expr(_PARTS))
             .withColumn(name, F.expr("transform(parts, part -> if(size(part) = 0, NULL, xxhash64(part)))"))
             .drop("hashes", "known", "terms", "parts"))
