@@ -4,9 +4,10 @@ Each distinct word of a text is described by hashed pieces: the word itself
 and its beginnings. A piece has a weight and a short vector; a word has the
 sums of its pieces. The score adds the words' weights and, for each pair of
 words, the product of their vectors, so that a pair can count for more than
-its words do: an insult beside the mention of a group, say. Pieces that occur
-in toxic texts just as often as in all texts are left out, so a pair counts
-only if its words by themselves are telling to some degree.
+its words do: an insult beside the mention of a group, say. A piece counts if
+its texts are toxic more or less often than all texts, or than a first model
+expects of them. So both words of a pair count even if each by itself is in
+toxic texts as often as any word: the first model misjudges the texts with both.
 """
 
 from __future__ import annotations
@@ -40,8 +41,12 @@ EPOCHS = 20
 BATCH = 64
 RATE = 0.1
 DECAY = 1e-4
-# How far (G-test) a piece's share of toxic texts must be from that of all texts for the piece to count.
+# Passes over the sample for the first model.
+FIRST_EPOCHS = 5
+# How far (G-test) the number of toxic texts with a piece must be from the expected one for the piece to count.
 LEAST_EVIDENCE = 15.0
+# Texts that the first model finds about equally toxic; the share of toxic ones among them is the chance of each.
+ALIKE = 500
 
 
 class Model(NamedTuple):
@@ -87,32 +92,30 @@ def _probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def _slices(texts) -> Iterator[tuple[int, pa.Array]]:
-    """Parts of a column of texts, which bound the memory that describing them takes."""
-    for start in range(0, len(texts), SLICE):
-        yield start, texts.slice(start, SLICE)
+def _slices(texts) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The first text of each part of a column, and what ``_described`` gives for the part; parts bound the memory that describing them takes."""
+    return [(start, *(a.astype(np.int32) for a in _described(texts.slice(start, SLICE)))) for start in range(0, len(texts), SLICE)]
 
 
-def _telling(texts, labels: np.ndarray) -> np.ndarray:
-    """Whether the texts with each piece are toxic clearly more or less often than all texts."""
-    n, toxic = np.zeros(1 << HASH_BITS), np.zeros(1 << HASH_BITS)
-    for start, part in _slices(texts):
-        doc, word, pieces = _described(part)
-        held = np.unique(np.repeat(doc, PIECES) << HASH_BITS | pieces[word].ravel())
-        piece = held & ((1 << HASH_BITS) - 1)
+def _telling(slices, labels: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Whether clearly more or fewer of the texts with each piece are toxic than the chance of each text lets expect."""
+    n, toxic, expected = np.zeros((3, 1 << HASH_BITS))
+    for start, doc, word, pieces in slices:
+        held = np.unique(np.repeat(doc.astype(np.int64), PIECES) << HASH_BITS | pieces[word].ravel())
+        piece, text = held & ((1 << HASH_BITS) - 1), start + (held >> HASH_BITS)
         n += np.bincount(piece, minlength=1 << HASH_BITS)
-        toxic += np.bincount(piece, labels[start + (held >> HASH_BITS)], 1 << HASH_BITS)
-    share = min(max(float(labels.mean()), 1e-6), 1 - 1e-6)
-    part = lambda k, expected: np.where(k > 0, k * np.log(np.maximum(k, 1) / np.maximum(expected, 1e-9)), 0)
-    return 2 * (part(toxic, n * share) + part(n - toxic, n * (1 - share))) >= LEAST_EVIDENCE
+        toxic += np.bincount(piece, labels[text], 1 << HASH_BITS)
+        expected += np.bincount(piece, chance[text], 1 << HASH_BITS)
+    # Half a text is the least expected number, or else a single surprise would do.
+    part = lambda k, expected: np.where(k > 0, k * np.log(np.maximum(k, 1) / np.maximum(expected, 0.5)), 0)
+    return 2 * (part(toxic, expected) + part(n - toxic, n - expected)) >= LEAST_EVIDENCE
 
 
-def _described_by(texts, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _described_by(slices, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What ``_described`` gives, of the words with telling pieces only."""
     docs, words, rows, known = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, PIECES), np.int64)], 0
-    for start, part in _slices(texts):
-        doc, word, pieces = _described(part)
-        pieces[~telling[pieces]] = 0
+    for start, doc, word, pieces in slices:
+        pieces = np.where(telling[pieces], pieces, 0)
         some = pieces.any(1)
         number = np.cumsum(some) - 1 + known
         docs.append(doc[some[word]] + start)
@@ -132,15 +135,31 @@ def fit_texts(texts, labels: np.ndarray) -> Model:
     """Fits a model on a column of texts and their labels."""
     if not len(labels):
         return Model(-30.0, np.zeros((1 << HASH_BITS, 1 + FACTORS), np.float32))
-    telling = _telling(texts, labels)
-    doc, word, pieces = _described_by(texts, telling)
+    share = min(max(float(labels.mean()), 1e-6), 1 - 1e-6)
+    slices = _slices(texts)
+    telling = _telling(slices, labels, np.full(len(labels), share))
+    first = _described_by(slices, telling)
+    model = _fit_described(*first, labels, FIRST_EPOCHS)
+    terms = model.weights[first[2]].sum(1)
+    order = np.argsort(_margins(model.bias, terms, *first[:2], len(labels))[0], kind="stable")
+    chance = np.zeros(len(labels))
+    for alike in np.array_split(order, 1 + len(order) // ALIKE):
+        chance[alike] = labels[alike].mean()
+    more = _telling(slices, labels, chance) & ~telling
+    model = _fit_described(*(_described_by(slices, telling | more) if more.any() else first), labels, EPOCHS)
+    model.weights[~(telling | more)] = 0
+    return model
+
+
+def _fit_described(doc: np.ndarray, word: np.ndarray, pieces: np.ndarray, labels: np.ndarray, epochs: int) -> Model:
+    """Fits a model on texts as ``_described_by`` gives them."""
     random = np.random.default_rng(7)
     weights = np.zeros((1 << HASH_BITS, 1 + FACTORS), np.float32)
     weights[1:, 1:] = random.normal(0, 0.01, (len(weights) - 1, FACTORS))
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     squares = np.full_like(weights, 1e-3)
     edges = np.searchsorted(doc, np.arange(len(labels) + 1))
-    for _ in range(EPOCHS):
+    for _ in range(epochs):
         order = random.permutation(len(labels))
         for start in range(0, len(order), BATCH):
             chosen = order[start:start + BATCH]
@@ -164,7 +183,6 @@ def fit_texts(texts, labels: np.ndarray) -> Model:
             squares[touched] += step ** 2
             weights[touched] -= RATE * step / np.sqrt(squares[touched])
             weights[0] = 0
-    weights[~telling] = 0
     return Model(bias, weights)
 
 
