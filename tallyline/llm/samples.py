@@ -6,7 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PARTS = 1 << 20
+
+def even_share(rows: DataFrame, share: float) -> DataFrame:
+    """The rows whose text has one of the lowest hashes, so many that they are about ``share`` of all texts, however small that is."""
+    return rows.where(F.xxhash64("text") < int(share * 2 ** 64) - 2 ** 63) if share < 1 else rows
 
 
 def labelled_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
@@ -18,5 +21,4 @@ def labelled_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     rows = rows.where("text IS NOT NULL AND label IS NOT NULL")
     n, size = rows.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
     share = min(1.0, max_rows / n if n else 1.0, max_bytes / size if size else 1.0)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(_PARTS)) < int(share * _PARTS)) if share < 1 else rows
-    return chosen.select("text", "label").distinct().orderBy(F.xxhash64("text"), "label").toArrow()
+    return even_share(rows, share).select("text", "label").distinct().orderBy(F.xxhash64("text"), "label").toArrow()
