@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.config import work_folder
 from tallyline.llm import archives, bpe, decontamination, fingerprints, language, personal_data, repeats, sharding, simhash, toxicity
 from tallyline.llm.scratch import Scratch
 from tallyline.sources.tables import read_input
@@ -47,8 +48,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shard of each document."""
-    return sharding.assign_shards(read_input(spark, sf_dir, "documents"))
+    """Writes all documents by shard and lists the shard of each as read back."""
+    written = sharding.write_shards(read_input(spark, sf_dir, "documents"), work_folder(spark, "sharded"))
+    return written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard", "shard_bytes", "shard_docs")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

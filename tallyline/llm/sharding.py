@@ -40,6 +40,23 @@ def _directory(rows: DataFrame, depth: int, limit: int) -> DataFrame:
     )
 
 
+def _dealt(docs: DataFrame, columns: list[str], max_bytes: int, scratch: Scratch) -> DataFrame:
+    """The given columns of each document as ``doc``, with its size, hash bits and shard."""
+    rows = scratch.save(docs.select(
+        F.struct(*columns).alias("doc"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.concat(_bits(F.col("doc_id")), _bits(F.monotonically_increasing_id())).alias("bits")))
+    placed = None
+    for depth in range(0, ALL_BITS, STEP):
+        directory = scratch.save(_directory(rows, depth, max_bytes))
+        dealt = rows.join(directory, F.substring("bits", 1, depth + STEP) == F.col("prefix"))
+        fitting = dealt.where("found IS NOT NULL").select("doc", "n_bytes", "bits", "found.shard", "found.shard_bytes", "found.shard_docs")
+        placed = fitting if placed is None else placed.unionByName(fitting)
+        if directory.where("found IS NULL").isEmpty():
+            break
+        rows = scratch.save(dealt.where("found IS NULL").select("doc", "n_bytes", "bits"))
+    return placed
+
+
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """The shard of each document: doc_id, n_bytes, shard, shard_bytes, shard_docs.
 
@@ -50,18 +67,21 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     where they would overfill a shard together.
     """
     scratch = Scratch(docs.sparkSession, "shards")
-    rows = scratch.save(docs.select(
-        F.col("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.concat(_bits(F.col("doc_id")), _bits(F.monotonically_increasing_id())).alias("bits")))
-    placed = None
-    for depth in range(0, ALL_BITS, STEP):
-        directory = scratch.save(_directory(rows, depth, max_bytes))
-        dealt = rows.join(directory, F.substring("bits", 1, depth + STEP) == F.col("prefix"))
-        fitting = dealt.where("found IS NOT NULL").select("doc_id", "n_bytes", "found.shard", "found.shard_bytes", "found.shard_docs")
-        placed = fitting if placed is None else placed.unionByName(fitting)
-        if directory.where("found IS NULL").isEmpty():
-            break
-        rows = scratch.save(dealt.where("found IS NULL").select("doc_id", "n_bytes", "bits"))
-    result = scratch.keep(placed)
+    result = scratch.keep(_dealt(docs, ["doc_id"], max_bytes, scratch).select("doc.doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs"))
     scratch.clear()
     return result
+
+
+def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Writes the documents into a folder for each shard below the new ``folder`` and returns them as read back.
+
+    They keep all their columns and get shard, shard_bytes and shard_docs, as
+    ``assign_shards`` describes them. A shard's folder is named after its bits.
+    """
+    scratch = Scratch(docs.sparkSession, "shards")
+    # A few tasks share the work of each shard.
+    placed = _dealt(docs, docs.columns, max_bytes, scratch).repartition("shard", F.substring("bits", -3, 3))
+    rows = placed.select("doc.*", "shard", "shard_bytes", "shard_docs", F.concat(F.lit("b"), "shard").alias("shard_folder"))
+    rows.write.partitionBy("shard_folder").option("compression", "zstd").parquet(folder)
+    scratch.clear()
+    return docs.sparkSession.read.schema(rows.schema).parquet(folder).drop("shard_folder")

@@ -1,8 +1,10 @@
+import os
 from collections import defaultdict
 
 from corpus import documents, mixed_corpus
+from pyspark.sql import functions as F
 
-from tallyline.llm.sharding import assign_shards
+from tallyline.llm.sharding import assign_shards, write_shards
 
 
 def test_shards_fit_and_only_split_where_needed(spark):
@@ -25,3 +27,13 @@ def test_shards_fit_and_only_split_where_needed(spark):
 def test_one_shard_and_no_documents(spark):
     assert {r.shard for r in assign_shards(documents(spark, mixed_corpus(6))).collect()} == {""}
     assert assign_shards(documents(spark, [])).count() == 0
+
+
+def test_documents_are_written_by_shard(spark, scratch):
+    docs = documents(spark, mixed_corpus(6, 150))
+    written = write_shards(docs, f"{scratch}/corpus", 4000)
+    assert sorted(map(repr, written.select(*docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    folders = {name.removeprefix("shard_folder=b") for name in os.listdir(f"{scratch}/corpus") if name.startswith("shard_folder=")}
+    assert len(folders) > 1 and folders == {r.shard for r in written.select("shard").distinct().collect()}
+    sizes = written.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n"), F.count("*").alias("docs"), F.max("shard_bytes").alias("said")).collect()
+    assert all((r.n or 0) == r.said and (r.said <= 4000 or r.docs == 1) for r in sizes)
