@@ -63,8 +63,8 @@ def likeness(a: str, b: str) -> Column:
 
 
 def as_text(fingerprint: str) -> Column:
-    """A fingerprint as a string: four hexadecimal digits for each part, or dashes."""
-    return F.expr(f"array_join(transform({fingerprint}, h -> coalesce(right(lpad(hex(h), 16, '0'), 4), '----')), '')")
+    """A fingerprint as a string: 16 hexadecimal digits for each part, or dashes."""
+    return F.expr(f"array_join(transform({fingerprint}, h -> coalesce(lpad(hex(h), 16, '0'), '----------------')), '')")
 
 
 def _run_of(doc_id: Column, bounds: list[int]) -> Column:

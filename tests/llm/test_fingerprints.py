@@ -39,3 +39,8 @@ def test_odd_texts(spark):
     assert len(found) == docs.count() and all(r.self == 1 for r in found)
     assert len({(r.text, r.p) for r in found}) == len({r.text for r in found})
     assert fp.with_next(docs.limit(0)).count() == 0
+
+
+def test_strings_differ_where_hashes_do(spark):
+    rows = spark.sql("SELECT array(1L, NULL) AS p UNION ALL SELECT array(65537L, NULL)")
+    assert {r[0] for r in rows.select(fp.as_text("p")).collect()} == {"0000000000000001" + "-" * 16, "0000000000010001" + "-" * 16}
