@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.config import work_folder
-from tallyline.llm import archives, bpe, decontamination, fingerprints, language, personal_data, repeats, sharding, simhash, toxicity
+from tallyline.llm import archives, bpe, decontamination, fingerprints, language, personal_data, repeats, sharding, simhash, token_counts, toxicity, vector_codes
 from tallyline.llm.scratch import Scratch
 from tallyline.sources.tables import read_input
 
 BPE_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
+# Tokens that a training sequence holds.
+CONTEXT_TOKENS = 4096
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -20,6 +23,11 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], BPE_FILE)
 
 
+def pieces_path(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES_FILE)
+
+
 def _fold(folds: int) -> F.Column:
     """A document's fold by its id, for telling apart what a model learns from and what it is tested on."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -108,3 +116,22 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.fit(docs))
     counts = [F.regexp_count("plain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(F.col("plain").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The compressed code of each embedding, and how far it is from the vector."""
+    scratch = Scratch(spark, "codes")
+    codes, books = vector_codes.compress(read_input(spark, sf_dir, "embeddings"), "embedding", scratch)
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    result = scratch.keep(codes.select("vec_id", "code", "error", "label_error", digest))
+    scratch.clear()
+    return result
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for one training sequence."""
+    scratch = Scratch(spark, "token_counts")
+    counts = token_counts.count_tokens(read_input(spark, sf_dir, "documents"), token_counts.read_vocabulary(pieces_path()), scratch)
+    result = scratch.keep(counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+    scratch.clear()
+    return result
