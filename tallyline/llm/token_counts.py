@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from tallyline.llm.scratch import Scratch
-from tallyline.llm.words import Words, number_words, one_array, text_bytes
+from tallyline.llm.words import Words, binary_column, number_words, one_array, text_bytes
 from tallyline.llm.workers import batch_work, pair_work
 
 # How SentencePiece writes a space.
 SPACE = "▁"
 
-_SEGMENTS = "segment string, doc_ids array<bigint>, sizes array<bigint>, kinds array<int>, numbers array<int>, times array<int>, words array<string>"
+# Rows of documents and rows of the words that the documents of a segment hold.
+_PARTS = "segment string, doc_id bigint, n_bytes bigint, numbers binary, times binary, place int, word string"
 _COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 
 
@@ -76,22 +77,27 @@ def split_at_seams(column, vocabulary: Vocabulary) -> Words:
     return Words(data, np.append(places, len(data)), np.searchsorted(places, offsets))
 
 
+def _parts(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows that have the given columns and nulls in all others."""
+    types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    n = len(next(iter(columns.values())))
+    kinds = dict(c.split() for c in _PARTS.split(", "))
+    return pa.RecordBatch.from_arrays([columns[c].cast(types[kind]) if c in columns else pa.nulls(n, types[kind]) for c, kind in kinds.items()], names=list(kinds))
+
+
 def _segmenter(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns each batch of documents into one row: its distinct words, and which of them each document holds how often."""
+    """Makes each batch of documents a segment: its distinct words, and which of them each document holds how often."""
     def batches(source):
         task = TaskContext.get().partitionId()
         for part, batch in enumerate(source):
             words = split_at_seams(batch.column(2), sent.value)
             codes, terms = number_words(words)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            held, times = np.unique(doc * max(1, len(terms)) + codes, return_counts=True)
-            kinds = np.bincount(held // max(1, len(terms)), minlength=batch.num_rows)
-            row = (f"{task}-{part}", batch.column(0), batch.column(1), kinds, held % max(1, len(terms)), times, terms.cast(pa.large_string()))
-            columns = [pa.array([row[0]])]
-            for values, kind in zip(row[1:], (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string())):
-                values = pa.array(values).cast(kind) if isinstance(values, np.ndarray) else values.cast(kind)
-                columns.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
-            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _SEGMENTS.split(", ")])
+            n, kinds = batch.num_rows, max(1, len(terms))
+            held, times = np.unique(np.repeat(np.arange(n), np.diff(words.first)) * kinds + codes, return_counts=True)
+            of_doc = np.bincount(held // kinds, minlength=n)
+            yield _parts(segment=pa.repeat(f"{task}-{part}", n), doc_id=batch.column(0), n_bytes=batch.column(1),
+                         numbers=binary_column((held % kinds).astype("<u4"), of_doc), times=binary_column(times.astype("<u4"), of_doc))
+            yield _parts(segment=pa.repeat(f"{task}-{part}", len(terms)), place=pa.array(np.arange(len(terms))), word=terms.cast(pa.large_string()))
 
     return batches
 
@@ -106,14 +112,14 @@ def _piece_counter(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return batches
 
 
-def _sum_up(segments: pa.Table, counted: pa.Table) -> pa.Table:
+def _sum_up(docs: pa.Table, words: pa.Table) -> pa.Table:
     """The counts of a segment's documents from those of its words."""
-    row = {name: segments[name].combine_chunks().flatten() for name in segments.column_names if name != "segment"}
-    pieces = np.zeros(counted.num_rows, np.int64)
-    pieces[counted["place"].to_numpy()] = counted["pieces"].to_numpy()
-    ends = np.cumsum(row["kinds"].to_numpy(), dtype=np.int64)
-    total = np.concatenate(([0], np.cumsum(pieces[row["numbers"].to_numpy()] * row["times"].to_numpy())))
-    return pa.table({"doc_id": row["doc_ids"], "n_bytes": row["sizes"], "n_tokens": np.diff(total[ends], prepend=0)})
+    pieces = np.zeros(words.num_rows, np.int64)
+    pieces[words["place"].to_numpy()] = words["pieces"].to_numpy()
+    numbers, times = docs["numbers"].to_pylist(), docs["times"].to_pylist()
+    total = np.concatenate(([0], np.cumsum(pieces[np.frombuffer(b"".join(numbers), "<u4")] * np.frombuffer(b"".join(times), "<u4"))))
+    ends = np.cumsum([len(n) // 4 for n in numbers], dtype=np.int64)
+    return pa.table({"doc_id": docs["doc_id"], "n_bytes": docs["n_bytes"], "n_tokens": np.diff(total[ends], prepend=0)})
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> DataFrame:
@@ -126,9 +132,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> D
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     text = F.col("text").cast("string")
     columns = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size"), text.alias("text"))
-    segments = scratch.save(columns.mapInArrow(batch_work(_segmenter(sent)), _SEGMENTS))
-    held = segments.select(F.col("segment").alias("holder"), F.posexplode("words").alias("place", "word"))
+    parts = scratch.save(columns.mapInArrow(batch_work(_segmenter(sent)), _PARTS))
+    held = parts.where("word IS NOT NULL").select(F.col("segment").alias("holder"), "place", "word")
     # Written before the join, so that Spark can split the rows of a word that all segments hold.
-    counts = scratch.save(held.select("word").distinct().mapInArrow(batch_work(_piece_counter(sent)), "word string, pieces int"))
-    counted = held.join(counts, "word").select("holder", "place", "pieces")
-    return segments.drop("words").groupBy("segment").cogroup(counted.groupBy("holder")).applyInArrow(pair_work(_sum_up), _COUNTS)
+    pieces = scratch.save(held.select("word").distinct().mapInArrow(batch_work(_piece_counter(sent)), "word string, pieces int"))
+    counted = held.join(pieces, "word").select("holder", "place", "pieces")
+    texts = parts.where("word IS NULL").select("segment", "doc_id", "n_bytes", "numbers", "times")
+    return texts.groupBy("segment").cogroup(counted.groupBy("holder")).applyInArrow(pair_work(_sum_up), _COUNTS)
