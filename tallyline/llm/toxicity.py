@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.samples import labelled_sample
+from tallyline.llm.samples import labelled_sample, texts_of_labels
 from tallyline.llm.scratch import bounded_batches
 from tallyline.llm.words import WORD_BYTES, number_words, one_array, split_words
 from tallyline.llm.workers import batch_work
@@ -213,6 +213,6 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their labels; of several labels for an id, the largest counts."""
-    marks = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").alias("marked")).agg(F.max("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("marked")).select("text", "label")
+    """The labelled texts that ``fit`` learns from, a bounded sample; of several labels for an id, the largest counts."""
+    marks = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("label"))
+    return texts_of_labels(docs, marks, SAMPLE_ROWS, SAMPLE_BYTES)
