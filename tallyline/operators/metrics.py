@@ -119,6 +119,12 @@ def credit_metrics(typed: DataFrame, year_aware: bool = False, anchor_by: str =
     return metrics_from_parts(revenue_debit_periods_cents(inputs), balance_and_weekly_cents(frame, year_aware))
 
 
+def metrics_of_days(by_login: DataFrame) -> DataFrame:
+    """The credit metrics from transactions already reduced by ``login_days``."""
+    inputs = SeriesInputs(None, by_login=by_login)
+    return metrics_from_parts(revenue_debit_periods_cents(inputs), balance_and_weekly_cents(inputs.daily()))
+
+
 def revenue_debit_periods(typed: DataFrame) -> DataFrame:
     p = revenue_debit_periods_cents(SeriesInputs(typed, materialize=True))
     return p.select(

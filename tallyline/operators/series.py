@@ -42,6 +42,15 @@ def login_days(typed: DataFrame) -> DataFrame:
     )
 
 
+def pooled_days(parts: DataFrame) -> DataFrame:
+    """:func:`login_days` of several sets of transactions made into that of all of them."""
+    return parts.groupBy("email", "request_id", "login_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("revenue_cents", "debit_cents", "balance_sum", "balance_n")],
+        F.bool_or("has_revenue").alias("has_revenue"),
+        F.max("last_row").alias("last_row"),
+    )
+
+
 def application_anchors(days_by_login: DataFrame, anchor_by: str = "login") -> DataFrame:
     """Each application's anchor day.
 

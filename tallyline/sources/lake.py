@@ -128,13 +128,15 @@ def new_rows(rows: DataFrame, target: DataFrame, keys: list[str], null_as_empty:
 
     The stored keys are first reduced to those present in the batch (a
     left-semi join whose small side adaptive execution can broadcast), so a
-    small batch does not shuffle the whole table's keys.
+    small batch does not shuffle the whole table's keys. They are written as a
+    table before the batch is compared with them, so that Spark can split the
+    rows of a key that holds a large share of the batch.
     """
     key_names = [f"_key_{k}" for k in keys]
     batch = rows.select("*", *_key_columns(rows, keys, null_as_empty))
     batch_keys = batch.select(*key_names).distinct()
-    stored = target.select(*_key_columns(target, keys, null_as_empty)).join(batch_keys, key_names, "left_semi").distinct()
-    return batch.join(stored, key_names, "left_anti").drop(*key_names)
+    known = target.select(*_key_columns(target, keys, null_as_empty)).join(batch_keys, key_names, "left_semi").distinct()
+    return batch.join(stored(known, "known-keys"), key_names, "left_anti").drop(*key_names)
 
 
 def merge_new_rows(rows: DataFrame, path: str, keys: list[str], order_by: str | None = None,
