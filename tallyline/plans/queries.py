@@ -555,6 +555,14 @@ def decision_requests(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
+def dispatch_pending_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after one request was sent for each pending application with metrics."""
+    from tallyline.plans.dispatch import dispatch_pending
+
+    lake = refined_lake(spark, folder, "dispatch")
+    return dispatch_pending(metrics.credit_metrics(enrich.typed_transactions(lake.read(spark, "silver"))), lake)
+
+
 def decision_responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "decision_responses")
 

@@ -51,6 +51,16 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def complete_folders(spark: SparkSession, path: str, every: bool = False) -> list[str]:
+    """The folders in ``path`` that a Spark job has written to its end, in order of their names; with ``every``, the others too."""
+    if not _fs_exists(spark, path):
+        return []
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    folders = sorted(status.getPath().toString() for status in found if status.isDirectory())
+    return [f for f in folders if every or _fs_exists(spark, f"{f}/_SUCCESS")]
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The current contents of a lake table (Parquet files written with added columns are merged)."""
     reader = spark.read.format(fmt)
