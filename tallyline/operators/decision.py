@@ -294,87 +294,52 @@ def advance_status(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def policy_backtest(scored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """How the tiers and limits of a policy compare with the decisions received: one row per pair of tiers.
+
+    ``scored`` comes from :func:`score_applications` under the policy to be
+    tried, ``decisions`` from :func:`flatten_decisions`. Applications without a
+    decision that has data are left out. No tier is a value of its own. Limits
+    are added up as decimals, so a total does not depend on their order.
+    """
+    total = lambda limit: F.sum(F.col(limit).cast("decimal(32, 6)")).cast("double")
+    received = decisions.where("has_data").select("entity_id", F.col("risk_tier").alias("decided_tier"), F.col("credit_limit").alias("decided_limit"))
+    compared = scored.join(received, F.col("request_id") == F.col("entity_id"))
+    return compared.groupBy(F.col("risk_tier").alias("policy_tier"), "decided_tier").agg(
+        F.count("*").alias("applications"), total("credit_limit").alias("policy_limit_total"), total("decided_limit").alias("decided_limit_total"))
+
+
 # ---- the decision report ------------------------------------------------------
 
-# Sections of the decision report and their rows, in display order:
-# (label, decision field, format). Formats: "score" is the plain number or N/A,
-# "pct" a percentage with 2 decimals (0 when missing), "money" dollars with
-# thousands separators and 2 decimals (0 when missing), "number" a number with
-# thousands separators and 2 decimals (N/A when missing), "text" the value or
-# N/A, "count" a whole number (0 when missing), "given" the report's own
-# years-in-business text.
-REPORT_SECTIONS = [
-    ("risk", [
-        ("risk score (mean)", "average_risk_score", "score"),
-        ("daily balance / monthly revenue", "average_daily_balance_to_estimated_monthly_revenue", "pct"),
-        ("debt / revenue", "debt_revenue_ratio", "pct"),
-        ("revenue growth by quarter", "change_in_estimated_bank_revenue_qoq", "pct"),
-        ("balance now / 6-month mean", "current_balance_to_avg_balance_in_last_6_months", "pct"),
-        ("time in business", None, "given"),
-        ("burn per month", "monthly_burn", "money"),
-        ("months of runway", "runway_months", "number"),
-    ]),
-    ("credit line", [
-        ("debt capacity", "debt_maximum_capacity", "money"),
-        ("debt in use", "debt_used", "money"),
-        ("debt capacity left", "debt_remaining_capacity", "money"),
-        ("upper bound of the tier", "debt_guardrail", "money"),
-        ("line", "credit_limit", "money"),
-        ("amount approved", "credit_approval_amount", "money"),
-    ]),
-    ("card advance", [
-        ("revenue per week", "average_weekly_revenue", "money"),
-        ("revenue per day", "average_calculated_daily_revenue", "money"),
-        ("withdrawn per day", "daily_withdrawal", "money"),
-        ("most on offer", "card_max_approval_amount", "money"),
-        ("amount approved", "card_approval_amount", "money"),
-    ]),
-    ("capital advance", [
-        ("tier", "risk_tier", "text"),
-        ("weeks to repay", "length_multiplier_in_weeks", "count"),
-        ("repaid every", "repayment_frequency", "text"),
-        ("most on offer", "capital_max_approval_amount", "money"),
-        ("amount approved", "capital_mca_approval_amount", "money"),
-        ("amount approved beside the line", "capital_approval_amount", "money"),
-    ]),
-]
-
-
-def _report_value(field: str | None, kind: str, years_in_business: str) -> Column:
-    if kind == "given":
-        return F.lit(years_in_business)
-    c = F.col(field)
-    if kind == "score":
-        return F.coalesce(c.cast("string"), F.lit("N/A"))
-    if kind == "text":
-        return F.coalesce(c, F.lit("N/A"))
-    if kind == "pct":
-        return F.format_string("%.2f%%", F.coalesce(c, F.lit(0.0)) * F.lit(100.0))
-    if kind == "money":
-        return F.concat(F.lit("$"), F.format_number(F.coalesce(c, F.lit(0.0)), 2))
-    if kind == "number":
-        return F.coalesce(F.format_number(c, 2), F.lit("N/A"))
-    if kind == "count":
-        whole = F.coalesce(c, F.lit(0.0))
-        return F.when(whole == F.floor(whole), F.floor(whole).cast("string")).otherwise(whole.cast("string"))
-    raise ValueError(f"unknown report format {kind!r}")
-
-
-def decision_report(decisions: DataFrame, years_in_business: str = "More than 5 years") -> DataFrame:
-    """Review rows for every final decision that carries data.
-
-    One row per entity, section and label, numbered in display order
-    (``position``), with the value formatted for reading. Missing amounts and
-    ratios show as 0; a missing score, runway, tier or frequency as N/A. Each
-    decision row is expanded in place (no shuffle).
+def _readable(name: str, kind: type) -> Column:
+    """A decision field as text: shares of something in percent, other numbers with thousands separators, each with two decimals."""
+    value = F.col(name)
+    if kind.__name__ == "StringType":
+        return value
+    if name.endswith(("_ratio", "_qoq")) or "_to_" in name:
+        return F.concat(F.format_number(value * 100, 2), F.lit("%"))
+    return F.format_number(value, 2)
+
+
+def decision_report(decisions: DataFrame, bands: DataFrame) -> DataFrame:
+    """The fields of every decision with data, made readable: entity_id, position, label, value, score, band.
+
+    A risk factor also has the score that the policy gives its value and the
+    band of values that the score stands for, so that a reviewer sees how near
+    the value is to another score. Absent fields have no value.
     """
-    entries = []
-    position = 0
-    for section, rows in REPORT_SECTIONS:
-        for label, field, kind in rows:
-            position += 1
-            entries.append(F.struct(
-                F.lit(section).alias("section"), F.lit(position).alias("position"), F.lit(label).alias("label"),
-                _report_value(field, kind, years_in_business).alias("value"),
-            ))
-    return decisions.filter(F.col("has_data")).select("entity_id", F.inline(F.array(*entries)))
+    entries = [F.struct(F.lit(k).alias("position"), F.lit(name.replace("_", " ")).alias("label"), _readable(name, kind).alias("value"),
+                        F.lit(name if name in RISK_FACTORS else None).cast("string").alias("factor"),
+                        (F.col(name) if name in RISK_FACTORS else F.lit(None)).cast("double").alias("number"))
+               for k, (name, kind) in enumerate(DECISION_FIELDS, 1)]
+    fields = decisions.where("has_data").select("entity_id", F.inline(F.array(*entries)))
+    low, high = F.col("lower_bound"), F.col("upper_bound")
+    band = F.concat(F.coalesce(F.format_number(low, 2), F.lit("any")), F.lit(" to "), F.coalesce(F.format_number(high, 2), F.lit("any")))
+    policy = bands.select(F.col("factor").alias("of"), low, high, "score", band.alias("band"))
+
+    def within(rows: DataFrame, policy: DataFrame) -> Column:
+        number = rows["number"]
+        return ((rows["factor"] == policy["of"]) & (policy["lower_bound"].isNull() | (policy["lower_bound"] <= number))
+                & (policy["upper_bound"].isNull() | (number < policy["upper_bound"])) & number.isNotNull())
+
+    return policy_join(fields, policy, within, "left").select("entity_id", "position", "label", "value", "score", "band")

@@ -125,6 +125,20 @@ def metrics_of_days(by_login: DataFrame) -> DataFrame:
     return metrics_from_parts(revenue_debit_periods_cents(inputs), balance_and_weekly_cents(inputs.daily()))
 
 
+def changed_metrics(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every metric that differs between two states of the credit metrics: email, request_id, metric, old_value, new_value, new_application.
+
+    NULL equals NULL. An application without an old row is new; its old values
+    are NULL, so only its metrics with a value are listed.
+    """
+    names = [c for c in METRICS_COLUMNS if c not in APP_KEYS]
+    values = lambda state, alias: state.select(*APP_KEYS, F.struct(*[F.col(c).cast("double").alias(c) for c in names]).alias(alias))
+    both = values(new, "new").join(values(old, "old"), APP_KEYS, "left")
+    each = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in names])
+    listed = both.select(*APP_KEYS, F.col("old").isNull().alias("new_application"), F.inline(F.filter(each, lambda m: ~m["old_value"].eqNullSafe(m["new_value"]))))
+    return listed.select(*APP_KEYS, "metric", "old_value", "new_value", "new_application")
+
+
 def revenue_debit_periods(typed: DataFrame) -> DataFrame:
     p = revenue_debit_periods_cents(SeriesInputs(typed, materialize=True))
     return p.select(

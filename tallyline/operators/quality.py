@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.dates import iso_day
+from tallyline.functions.money import money_double
+from tallyline.schemas import APP_KEYS
+
 
 def profile_table(df: DataFrame) -> DataFrame:
     """Position, name, SQL type and non-NULL count of every column, from one aggregate pass."""
@@ -24,9 +29,39 @@ def profile_table(df: DataFrame) -> DataFrame:
     return stacked.select("p.*")
 
 
+def _blank(column: str) -> Column:
+    return F.col(column).isNull() | (F.trim(column) == "")
+
+
 def not_null_violations(silver: DataFrame, column: str = "request_id") -> DataFrame:
     """Rows whose column is NULL or blank (filled NULLs become '')."""
-    return silver.filter(F.col(column).isNull() | (F.trim(F.col(column)) == ""))
+    return silver.filter(_blank(column))
+
+
+def landing_quality(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """One row per landing batch: when it arrived, what of it was stored, and what of that cannot be used.
+
+    ``silver`` holds the stored rows of ``bronze``. Rows that are not among
+    them repeat what an earlier batch brought. A date is bad if typing cannot
+    read it, an amount if it is not blank and no number. An application is new
+    in the first batch that has any row of it. All counts come from aggregates
+    per batch; only these few rows are then put in order.
+    """
+    landed = bronze.groupBy("batch_id").agg(F.max("loaded_at").alias("landed_at"), F.count("*").alias("rows_landed"))
+    unreadable = [(F.trim(c) != "") & money_double(c).isNull() for c in ("withdrawals", "deposits", "balance")]
+    stored_rows = silver.groupBy("batch_id").agg(
+        F.count("*").alias("rows_stored"),
+        F.count_if(iso_day("date").isNull()).alias("bad_dates"),
+        F.count_if(_blank("request_id")).alias("blank_request_ids"),
+        F.count_if(reduce(Column.__or__, [F.coalesce(u, F.lit(False)) for u in unreadable])).alias("unreadable_amounts"))
+    first = bronze.groupBy(*[F.coalesce(k, F.lit("")).alias(k) for k in APP_KEYS]).agg(F.min("batch_id").alias("batch_id"))
+    new = first.groupBy("batch_id").agg(F.count("*").alias("new_applications"))
+    counted = landed.join(stored_rows, "batch_id", "left").join(new, "batch_id", "left").fillna(0)
+    seconds = lambda c: F.unix_micros(F.col(c).cast("timestamp")) / 1e6
+    since = seconds("landed_at") - F.lag(seconds("landed_at")).over(Window.orderBy("batch_id"))
+    return counted.select(
+        "batch_id", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), (since / 3600).alias("hours_since_previous"), "rows_landed", "rows_stored",
+        (F.col("rows_landed") - F.col("rows_stored")).alias("rows_already_known"), "bad_dates", "blank_request_ids", "unreadable_amounts", "new_applications")
 
 
 def data_test_summary(violations: DataFrame, test: str) -> dict:

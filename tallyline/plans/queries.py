@@ -232,6 +232,13 @@ def read_statement_csvs(spark: SparkSession, folder: str) -> DataFrame:
     return read_csvs(statement_files(spark, folder))
 
 
+def typed_statement_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all statement lines as one typed table and lists the types found for each file's columns."""
+    from tallyline.plans.landing import write_typed_lines
+
+    return write_typed_lines(statement_files(spark, folder), fresh_lake(spark, "typed-statements"))
+
+
 def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
     from tallyline.sources.statement_files import header_inventory as inventory
 
@@ -610,7 +617,38 @@ def decision_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decision_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Formatted review rows for every final decision response that carries data."""
+    """Readable fields of every final decision, with the policy's score for each risk factor."""
     from tallyline.operators.decision import decision_report as report, flatten_decisions as flatten
 
-    return report(flatten(decision_responses(spark, folder)))
+    return report(flatten(decision_responses(spark, folder)), policy(spark, folder)[0])
+
+
+def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's policy tables compared with the decisions received."""
+    from tallyline.operators.decision import flatten_decisions as flatten, policy_backtest as backtest
+
+    return backtest(score_applications(spark, folder), flatten(decision_responses(spark, folder)))
+
+
+# ---- landing ------------------------------------------------------------------
+
+def landing_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each landing batch brought, and how many of them were new or are unusable."""
+    from tallyline.operators.quality import landing_quality
+
+    return landing_quality(bronze(spark, folder), silver_rows(spark, folder))
+
+
+def metrics_changes(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
+    """Every credit metric that a landing batch changed, by default the newest."""
+    from tallyline.schemas import MERGE_KEYS
+    from tallyline.sources.lake import first_batch_rows
+
+    rows = bronze(spark, folder)
+    if batch is None:
+        batch = rows.agg({"batch_id": "max"}).first()[0]
+
+    def state(landed: DataFrame) -> DataFrame:
+        return metrics.credit_metrics(enrich.typed_transactions(first_batch_rows(fill_nulls(landed), MERGE_KEYS, "batch_id", null_as_empty=False)))
+
+    return metrics.changed_metrics(state(rows.where(f"batch_id < {batch}")), state(rows.where(f"batch_id <= {batch}")))

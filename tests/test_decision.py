@@ -4,9 +4,9 @@ import datetime as dt
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyline.operators.decision import (
-    REPORT_SECTIONS,
     advance_status,
     approval_amounts,
     assign_line,
@@ -18,7 +18,7 @@ from tallyline.operators.decision import (
     risk_factors,
     score_factors,
 )
-from tallyline.schemas import METRICS_COLUMNS
+from tallyline.schemas import DECISION_FIELDS, METRICS_COLUMNS
 
 METRICS_DDL = ", ".join(
     f"{c} {'string' if c in ('request_id', 'email') else 'int' if c.startswith('credit_card') or c.startswith('existing') else 'double'}"
@@ -45,11 +45,13 @@ def metrics(spark):
     return spark.createDataFrame(rows, METRICS_DDL)
 
 
+BANDS = [("average_daily_balance_to_estimated_monthly_revenue", None, 0.5, 3), ("average_daily_balance_to_estimated_monthly_revenue", 0.5, None, 1),
+         ("monthly_burn", None, 0.0, 1), ("monthly_burn", 0.0, None, 2),
+         ("runway_months", None, 12.0, 3), ("runway_months", 12.0, None, 1)]
+
+
 def bands(spark):
-    rows = [("average_daily_balance_to_estimated_monthly_revenue", None, 0.5, 3), ("average_daily_balance_to_estimated_monthly_revenue", 0.5, None, 1),
-            ("monthly_burn", None, 0.0, 1), ("monthly_burn", 0.0, None, 2),
-            ("runway_months", None, 12.0, 3), ("runway_months", 12.0, None, 1)]
-    return spark.createDataFrame(rows, "factor string, lower_bound double, upper_bound double, score int")
+    return spark.createDataFrame(BANDS, "factor string, lower_bound double, upper_bound double, score int")
 
 
 def tiers(spark):
@@ -154,34 +156,20 @@ def test_cash_advance_offers(spark):
     assert c["average_weekly_revenue"] is None and c["length_multiplier_in_weeks"] is None and c["card_max_approval_amount"] is None
 
 
-def python_report(data: dict) -> list[tuple[str, str, str]]:
-    """The report built row by row with Python's own number formatting."""
-    def get(field, default):
-        value = data.get(field)
-        return default if value is None else value
-
+def python_report(data: dict) -> list[tuple]:
+    """The report of one decision with Python's own number formatting."""
     rows = []
-    for section, entries in REPORT_SECTIONS:
-        for label, field, kind in entries:
-            if kind == "given":
-                text = "More than 5 years"
-            elif kind == "score":
-                text = "N/A" if data.get(field) is None else str(float(data[field]))
-            elif kind == "pct":
-                text = f"{get(field, 0):.2%}"
-            elif kind == "money":
-                text = f"${get(field, 0):,.2f}"
-            elif kind == "number":
-                text = "N/A" if data.get(field) is None else f"{data[field]:,.2f}"
-            elif kind == "count":
-                text = str(int(get(field, 0)))
-            else:
-                text = get(field, "N/A")
-            rows.append((section, label, text))
+    for name, kind in DECISION_FIELDS:
+        value = data.get(name)
+        share = name.endswith(("_ratio", "_qoq")) or "_to_" in name
+        text = value if value is None or kind is StringType else f"{value * 100:,.2f}%" if share else f"{value:,.2f}"
+        fits = [b for b in BANDS if b[0] == name and value is not None and (b[1] is None or b[1] <= value) and (b[2] is None or value < b[2])]
+        edge = lambda x: "any" if x is None else f"{x:,.2f}"
+        rows.append((name.replace("_", " "), text, fits[0][3] if fits else None, f"{edge(fits[0][1])} to {edge(fits[0][2])}" if fits else None))
     return rows
 
 
-def test_decision_report_matches_python_formatting(spark):
+def test_decision_report_shows_values_and_bands(spark):
     t = dt.datetime(2024, 1, 1)
     # Made-up final decisions: one full, one with fields missing or null, one without data.
     full = {"average_risk_score": 1.6666666666666667, "average_daily_balance_to_estimated_monthly_revenue": 0.123456,
@@ -197,8 +185,8 @@ def test_decision_report_matches_python_formatting(spark):
             (3, "R3", 500, t, "upstream timeout")]
     df = spark.createDataFrame(rows, "response_id long, entity_id string, http_status int, received_at timestamp_ntz, body string")
     got = {}
-    for r in decision_report(flatten_decisions(df)).collect():
-        got.setdefault(r["entity_id"], []).append((r["position"], r["section"], r["label"], r["value"]))
+    for r in decision_report(flatten_decisions(df), bands(spark)).collect():
+        got.setdefault(r["entity_id"], []).append((r["position"], r["label"], r["value"], r["score"], r["band"]))
     assert set(got) == {"R1", "R2"}
     for entity, data in (("R1", full), ("R2", sparse)):
         ordered = [row[1:] for row in sorted(got[entity])]
