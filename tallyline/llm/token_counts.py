@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from tallyline.llm.scratch import Scratch
-from tallyline.llm.words import Words, binary_column, number_words, one_array, text_bytes
+from tallyline.llm.words import Words, number_words, one_array, text_bytes
 from tallyline.llm.workers import batch_work, pair_work
 
 # How SentencePiece writes a space.
 SPACE = "▁"
 
-# Rows of documents and rows of the words that the documents of a segment hold.
-_PARTS = "segment string, doc_id bigint, n_bytes bigint, numbers binary, times binary, place int, word string"
+# Text whose documents share the numbers of their words. Even a word that stands everywhere has only a row for each.
+SEGMENT_BYTES = 32 * 1024 * 1024
+
+# Rows with a part of a segment's documents, and rows with one of its words.
+_PARTS = "segment bigint, docs binary, place int, word string"
 _COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 
 
@@ -77,49 +80,91 @@ def split_at_seams(column, vocabulary: Vocabulary) -> Words:
     return Words(data, np.append(places, len(data)), np.searchsorted(places, offsets))
 
 
-def _parts(**columns: pa.Array) -> pa.RecordBatch:
-    """Rows that have the given columns and nulls in all others."""
-    types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    n = len(next(iter(columns.values())))
-    kinds = dict(c.split() for c in _PARTS.split(", "))
-    return pa.RecordBatch.from_arrays([columns[c].cast(types[kind]) if c in columns else pa.nulls(n, types[kind]) for c, kind in kinds.items()], names=list(kinds))
+class _Held(NamedTuple):
+    """Which words the documents of a batch hold, and how often."""
+
+    batch: pa.RecordBatch
+    of_doc: np.ndarray  # number of different words of each document
+    words: np.ndarray
+    times: np.ndarray
+    terms: pa.Array
+
+
+def _held(batch: pa.RecordBatch, vocabulary: Vocabulary) -> _Held:
+    words = split_at_seams(batch.column(2), vocabulary)
+    codes, terms = number_words(words)
+    kinds = max(1, len(terms))
+    held, times = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(words.first)) * kinds + codes, return_counts=True)
+    return _Held(batch, np.bincount(held // kinds, minlength=batch.num_rows), held % kinds, times, terms)
+
+
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, pa.int32()))
+
+
+def _segment_rows(number: int, parts: list[_Held]) -> Iterator[pa.RecordBatch]:
+    """The rows of a segment: its documents, compressed, and each of its words once."""
+    every = pa.concat_arrays([p.terms for p in parts]).dictionary_encode()
+    codes, start = every.indices.to_numpy(), 0
+    for part in parts:
+        words, doc = codes[start:][part.words], np.repeat(np.arange(len(part.of_doc)), part.of_doc)
+        start += len(part.terms)
+        order = np.lexsort((words, doc))
+        # The steps from word to word are small numbers, which compress well.
+        docs = pa.record_batch([part.batch.column(0), part.batch.column(1), _lists(np.diff(words[order], prepend=0), part.of_doc), _lists(part.times[order], part.of_doc)],
+                               names=["doc_id", "n_bytes", "steps", "times"])
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(docs)
+        yield _rows(1, segment=[number], docs=[out.getvalue().to_pybytes()])
+    n = len(every.dictionary)
+    yield _rows(n, segment=np.full(n, number), place=np.arange(n), word=every.dictionary.cast(pa.large_string()).cast(pa.string()))
+
+
+def _rows(n: int, **columns) -> pa.RecordBatch:
+    """Rows with the given columns; the others are null."""
+    types = {"segment": pa.int64(), "docs": pa.binary(), "place": pa.int32(), "word": pa.string()}
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in types.items()], names=list(types))
 
 
 def _segmenter(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Makes each batch of documents a segment: its distinct words, and which of them each document holds how often."""
     def batches(source):
-        task = TaskContext.get().partitionId()
-        for part, batch in enumerate(source):
-            words = split_at_seams(batch.column(2), sent.value)
-            codes, terms = number_words(words)
-            n, kinds = batch.num_rows, max(1, len(terms))
-            held, times = np.unique(np.repeat(np.arange(n), np.diff(words.first)) * kinds + codes, return_counts=True)
-            of_doc = np.bincount(held // kinds, minlength=n)
-            yield _parts(segment=pa.repeat(f"{task}-{part}", n), doc_id=batch.column(0), n_bytes=batch.column(1),
-                         numbers=binary_column((held % kinds).astype("<u4"), of_doc), times=binary_column(times.astype("<u4"), of_doc))
-            yield _parts(segment=pa.repeat(f"{task}-{part}", len(terms)), place=pa.array(np.arange(len(terms))), word=terms.cast(pa.large_string()))
+        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in source:
+            parts.append(_held(batch, sent.value))
+            size += batch.nbytes
+            if size >= SEGMENT_BYTES:
+                yield from _segment_rows(number, parts)
+                number, parts, size = number + 1, [], 0
+        if parts:
+            yield from _segment_rows(number, parts)
 
     return batches
 
 
 def _piece_counter(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the pieces of sorted words; those that are equal come together and are encoded once."""
     def batches(source):
         encode = sentencepiece.SentencePieceProcessor(model_proto=sent.value.model).encode
         for batch in source:
-            pieces = [len(encode(word)) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.int32())], names=["word", "pieces"])
+            words = batch.column(2).dictionary_encode()
+            pieces = pa.array([len(encode(word)) for word in words.dictionary.to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pieces.take(words.indices)], names=["holder", "place", "pieces"])
 
     return batches
 
 
-def _sum_up(docs: pa.Table, words: pa.Table) -> pa.Table:
+def _sum_up(parts: pa.Table, words: pa.Table) -> pa.Table:
     """The counts of a segment's documents from those of its words."""
     pieces = np.zeros(words.num_rows, np.int64)
     pieces[words["place"].to_numpy()] = words["pieces"].to_numpy()
-    numbers, times = docs["numbers"].to_pylist(), docs["times"].to_pylist()
-    total = np.concatenate(([0], np.cumsum(pieces[np.frombuffer(b"".join(numbers), "<u4")] * np.frombuffer(b"".join(times), "<u4"))))
-    ends = np.cumsum([len(n) // 4 for n in numbers], dtype=np.int64)
-    return pa.table({"doc_id": docs["doc_id"], "n_bytes": docs["n_bytes"], "n_tokens": np.diff(total[ends], prepend=0)})
+    counted = []
+    for packed in parts["docs"].to_pylist():
+        docs = pa.ipc.open_stream(packed).read_next_batch()
+        held = pieces[np.cumsum(docs["steps"].flatten().to_numpy(), dtype=np.int64)] * docs["times"].flatten().to_numpy()
+        total = np.append(0, np.cumsum(held))
+        counted.append(pa.record_batch([docs["doc_id"], docs["n_bytes"], pa.array(np.diff(total[docs["steps"].offsets.to_numpy()]))], names=["doc_id", "n_bytes", "n_tokens"]))
+    return pa.Table.from_batches(counted)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> DataFrame:
@@ -133,9 +178,6 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> D
     text = F.col("text").cast("string")
     columns = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size"), text.alias("text"))
     parts = scratch.save(columns.mapInArrow(batch_work(_segmenter(sent)), _PARTS))
-    held = parts.where("word IS NOT NULL").select(F.col("segment").alias("holder"), "place", "word")
-    # Written before the join, so that Spark can split the rows of a word that all segments hold.
-    pieces = scratch.save(held.select("word").distinct().mapInArrow(batch_work(_piece_counter(sent)), "word string, pieces int"))
-    counted = held.join(pieces, "word").select("holder", "place", "pieces")
-    texts = parts.where("word IS NULL").select("segment", "doc_id", "n_bytes", "numbers", "times")
-    return texts.groupBy("segment").cogroup(counted.groupBy("holder")).applyInArrow(pair_work(_sum_up), _COUNTS)
+    words = parts.where("word IS NOT NULL").select("segment", "place", "word").repartition("word").sortWithinPartitions("word")
+    counted = words.mapInArrow(batch_work(_piece_counter(sent)), "holder bigint, place int, pieces int")
+    return parts.where("docs IS NOT NULL").select("segment", "docs").groupBy("segment").cogroup(counted.groupBy("holder")).applyInArrow(pair_work(_sum_up), _COUNTS)
