@@ -29,6 +29,8 @@ LEAST_BYTES = 100
 # A frame is closed when its records reach this size, a file when its frames do.
 FRAME_BYTES = 1024 * 1024
 FILE_BYTES = 256 * 1024 * 1024
+# Records that one task reads back, at most about this much if there are many.
+TASK_BYTES = 64 * 1024 * 1024
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -201,9 +203,13 @@ def read_records(index: DataFrame) -> DataFrame:
     Takes the whole index or any rows of it. A revisit has no payload of its
     own, but the size and digest of the one it refers to.
     """
-    bounded_batches(index.sparkSession)
+    spark = index.sparkSession
+    bounded_batches(spark)
     places = index.select("file", "frame", "start", "length")
-    return places.repartition("file", "frame").sortWithinPartitions("file", "frame", "start").mapInArrow(batch_work(_read_batches), _READ)
+    # The index is small whatever it leads to, so the number of tasks follows the records' size.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1 + size // TASK_BYTES, min(1 + size // FRAME_BYTES, 2 * spark.sparkContext.defaultParallelism))
+    return places.repartition(tasks, "file", "frame").sortWithinPartitions("file", "frame", "start").mapInArrow(batch_work(_read_batches), _READ)
 
 
 def archive_folder(spark) -> str:

@@ -3,6 +3,8 @@ import hashlib
 import pyarrow.fs as pafs
 import zstandard
 
+from pyspark.sql import functions as F
+
 from tallyline.llm import archives
 
 PAGES = [(3, "http://a/", "<p>" + "x" * 200), (1, "http://b/ c\n", "<p>" + "x" * 200), (2, None, "short"), (4, "u", "short"), (5, "u", None), (6, "u", ""),
@@ -44,3 +46,11 @@ def test_files_are_plain_zstandard(spark):
 
 def test_no_pages(spark):
     assert archives.read_records(archives.write_archives(pages(spark, []), archives.archive_folder(spark), "2024-01-01T00:00:00Z")).count() == 0
+
+
+def test_many_frames_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archives, "FRAME_BYTES", 2000)
+    pages = spark.range(400).selectExpr("id AS page_id", "'http://x.test/' AS url", "repeat(CAST(id AS STRING), 100) AS html")
+    index = archives.write_archives(pages, archives.archive_folder(spark), "2024-01-01T00:00:00Z")
+    read = archives.read_records(index).select("page_id", F.spark_partition_id().alias("task"))
+    assert read.select("task").distinct().count() > 4 and read.select("page_id").distinct().count() == 400
