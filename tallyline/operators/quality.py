@@ -14,6 +14,10 @@ from tallyline.functions.money import money_double
 from tallyline.schemas import APP_KEYS
 
 
+# Parts that tables are compared by.
+DIGEST_PARTS = 4096
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Position, name, SQL type and non-NULL count of every column, from one aggregate pass."""
     counts = df.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
@@ -70,27 +74,45 @@ def data_test_summary(violations: DataFrame, test: str) -> dict:
     return {"test": test, "failures": n, "status": "pass" if n == 0 else "fail"}
 
 
-def multiset_difference_count(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows present more often in ``left`` than in ``right``, counted as multisets (one-row result)."""
-    return left.exceptAll(right).agg(F.count(F.lit(1)).alias("n"))
+def _hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a row, in which NULLs count by their column."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    whole = [*columns, *[c.isNull() for c in columns]]
+    return [F.xxhash64(*whole), F.xxhash64(F.lit("second"), *whole)]
+
+
+def digests(df: DataFrame) -> DataFrame:
+    """The rows of a table in 4,096 parts by hash, each as their number and the sums of their hashes: part, rows, first, second.
+
+    The sums are the same in any order of the rows and count repeated rows, so
+    tables with equal digests hold the same rows as often.
+    """
+    first, second = _hashes(df)
+    hashed = df.select(F.pmod(first, F.lit(DIGEST_PARTS)).alias("part"), first.cast("decimal(38,0)").alias("first"), second.cast("decimal(38,0)").alias("second"))
+    return hashed.groupBy("part").agg(F.count("*").alias("rows"), F.sum("first").alias("first"), F.sum("second").alias("second"))
+
+
+def differing_rows(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``before`` holds more often than ``after``, and the reverse, each as often as it is in excess.
+
+    Digests are compared first; only parts in which these differ are opened.
+    Equal tables are read once each and move no rows.
+    """
+    after = after.select(*before.columns)
+    old, new = (digests(df).select("part", F.struct("rows", "first", "second").alias(name)) for df, name in ((before, "old"), (after, "new")))
+    parts = [r.part for r in old.join(new, "part", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("part").collect()]
+    opened = [df.where(F.pmod(_hashes(df)[0], F.lit(DIGEST_PARTS)).isin(parts)) if parts else df.limit(0) for df in (before, after)]
+    return opened[0].exceptAll(opened[1]), opened[1].exceptAll(opened[0])
 
 
 def reconcile(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Row counts before and after a rerun, with multiset differences both ways, per table."""
-    parts = []
-    for name, b in before.items():
-        a = after[name]
-        parts.append(
-            b.agg(F.count(F.lit(1)).alias("rows_before"))
-            .crossJoin(a.agg(F.count(F.lit(1)).alias("rows_after")))
-            .crossJoin(multiset_difference_count(b, a).withColumnRenamed("n", "only_before"))
-            .crossJoin(multiset_difference_count(a, b).withColumnRenamed("n", "only_after"))
-            .select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "only_before", "only_after")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = []
+    for name, old in before.items():
+        new = after[name]
+        counts.append((name, old.count(), new.count(), *[rows.count() for rows in differing_rows(old, new)]))
+    spark = next(iter(before.values())).sparkSession
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint, only_before bigint, only_after bigint")
 
 
 def preview_rows(df: DataFrame, order: list, n: int = 10) -> DataFrame:

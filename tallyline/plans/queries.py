@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.config import work_folder
+from tallyline.config import stored, work_folder
 from tallyline.operators import enrich, metrics, series
 from tallyline.operators.cleaning import fill_nulls
 from tallyline.plans.jobs import Lake, analyze_statements, refine
@@ -276,8 +276,12 @@ def load_account_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_statement_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions of all accepted responses; how many were rejected, and why, is written beside them."""
+    from tallyline.sources.lake import overwrite_table
     from tallyline.sources.responses import flatten_statement_responses as flatten
 
+    lake = fresh_lake(spark, "flattened-responses")
+    overwrite_table(statement_reject_counts(spark, folder), lake.path("response_counts"))
     return flatten(statement_responses(spark, folder))
 
 
@@ -361,7 +365,7 @@ def export_account_statements(spark: SparkSession, folder: str) -> DataFrame:
     reg = accounts(spark, folder)
     owned = by_email(holder_emails(reg), reg)
     lake = fresh_lake(spark, "statement-export")
-    docs = export(owned, reg, statement_files(spark, folder))
+    docs = stored(export(owned, reg, statement_files(spark, folder)), "statement-documents")
     write_account_statements(docs, lake.path("statements"))
     return docs.drop("_csv")
 
@@ -379,9 +383,14 @@ def require_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    from tallyline.operators.quality import not_null_violations as violations
+    """Silver rows without a request id; how many there are, and whether that passes, is written as a table of data tests."""
+    from tallyline.operators.quality import data_test_summary, not_null_violations as violations
+    from tallyline.sources.lake import overwrite_table
 
-    return violations(silver_rows(spark, folder)).select(*BRONZE_COLUMNS)
+    found = stored(violations(silver_rows(spark, folder)).select(*BRONZE_COLUMNS), "not-null-violations")
+    report = spark.createDataFrame([data_test_summary(found, "request_id is not null")], "test string, failures bigint, status string")
+    overwrite_table(report, fresh_lake(spark, "data-tests").path("data_tests"))
+    return found
 
 
 def applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -556,7 +565,7 @@ def decision_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One request document per metrics row, also written as JSON lines for an outside scorer."""
     from tallyline.operators.decision import decision_requests as requests
 
-    docs = requests(credit_metrics(spark, folder))
+    docs = stored(requests(credit_metrics(spark, folder)), "decision-documents")
     lake = fresh_lake(spark, "decision-requests")
     docs.select("request_json").write.mode("overwrite").text(lake.path("requests"))
     return docs

@@ -183,11 +183,12 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     array. One row per object: request_id, position (1-based in its array) and
     the seven transaction keys as columns; absent keys give NULL.
     """
-    docs = spark.read.option("wholetext", "true").text(path)
+    # Naming the types keeps ids such as 0012 as they are.
+    docs = spark.read.schema("value string, request_id string").option("wholetext", "true").text(path)
     items = docs.select("request_id", F.posexplode(F.from_json("value", "array<string>")).alias("idx", "raw"))
     m = F.from_json("raw", "map<string,string>")
     return items.withColumn("_m", m).select(
-        F.col("request_id").cast("string").alias("request_id"),
+        "request_id",
         (F.col("idx") + 1).cast("long").alias("position"),
         F.col("_m")["Date"].alias("date"),
         F.col("_m")["Description"].alias("description"),
