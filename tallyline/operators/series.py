@@ -161,7 +161,7 @@ class SeriesInputs:
     """The reduced tables shared by the daily series and the credit metrics.
 
     The transactions are reduced once to one row per application, login and
-    day. With ``materialize=True`` that table is checkpointed into the
+    day. With ``materialize=True`` that table is written to the
     session's shared checkpoint folder, so every later branch (anchors,
     spine, periods, balances) reads it instead of recomputing the reduction
     from the raw rows, and a lost executor never has to replay it.
@@ -175,10 +175,7 @@ class SeriesInputs:
         if by_login is None:
             by_login = login_days(typed)
             if materialize:
-                from tallyline.config import checkpoint_root
-
-                checkpoint_root(by_login.sparkSession)
-                by_login = by_login.checkpoint()
+                by_login = stored(by_login, "login-days")
         if anchor_by not in ("login", "request"):
             raise ValueError(f"anchor_by must be 'login' or 'request', not {anchor_by!r}")
         self.by_login = by_login

@@ -17,7 +17,7 @@ from tallyline.operators.enrich import enriched_transactions, quarantined_rows,
 from tallyline.operators.metrics import balance_and_weekly_cents, metrics_from_parts, revenue_debit_periods_cents
 from tallyline.operators.series import SeriesInputs, calendar_days, publish_daily
 from tallyline.schemas import APP_KEYS, ENRICHED_COLUMNS, MERGE_KEYS
-from tallyline.sources.lake import merge_new_rows, overwrite_table, read_table, table_exists
+from tallyline.sources.lake import merge_new_rows, new_rows, overwrite_table, read_table, table_exists
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,9 @@ def register_applications(silver: DataFrame, ledger_path: str, mode: str = "merg
     if mode != "merge":
         raise ValueError(f"mode must be 'merge' or 'overwrite', not {mode!r}")
     if seed is not None and not table_exists(spark, ledger_path):
-        seed.select(*APP_KEYS, "status", F.col("updated_at").cast("timestamp_ntz")).write.format(fmt).save(ledger_path)
+        recorded = seed.select(*APP_KEYS, "status", F.col("updated_at").cast("timestamp_ntz"))
+        recorded.unionByName(new_rows(pending_rows(apps), recorded, APP_KEYS, null_as_empty=False)).write.format(fmt).save(ledger_path)
+        return
     merge_new_rows(pending_rows(apps), ledger_path, APP_KEYS, null_as_empty=False, fmt=fmt)
 
 
