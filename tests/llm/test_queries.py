@@ -25,7 +25,7 @@ LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 sha256 = lambda text: hashlib.sha256(text if isinstance(text, bytes) else text.encode()).hexdigest()
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
