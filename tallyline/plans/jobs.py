@@ -22,10 +22,15 @@ from tallyline.sources.lake import merge_new_rows, new_rows, overwrite_table, re
 
 @dataclass(frozen=True)
 class Lake:
-    """Table locations under one lake root folder."""
+    """Table locations under one lake root folder.
+
+    With ``silver_parts`` silver is laid out in so many parts by email, so that
+    merging a small batch reads only the parts of its customers.
+    """
 
     root: str
     fmt: str = "parquet"
+    silver_parts: int = 0
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -91,7 +96,7 @@ def refine(bronze: DataFrame, lake: Lake, mode: str = "merge", ledger_seed: Data
         overwrite_table(filled, lake.silver, lake.fmt)
     elif mode == "merge":
         order = "batch_id" if "batch_id" in filled.columns else None
-        merge_new_rows(filled, lake.silver, MERGE_KEYS, order_by=order, null_as_empty=False, fmt=lake.fmt)
+        merge_new_rows(filled, lake.silver, MERGE_KEYS, order_by=order, null_as_empty=False, fmt=lake.fmt, parts=lake.silver_parts)
     else:
         raise ValueError(f"mode must be 'merge' or 'overwrite', not {mode!r}")
     silver = read_table(spark, lake.silver, lake.fmt)

@@ -6,20 +6,41 @@ against the stored keys followed by an append, which assumes one writer per
 table. Every write is a plain Spark job, so a lost executor only re-runs its
 tasks; a job that dies mid-append is repaired by rerunning it, because the
 merge never inserts a key that is already stored.
+
+A table may be laid out in parts by a hash of one of its columns. Its folders
+then say so (``email_part=3-of-64``), and a merge reads only the parts that
+may hold keys of its batch. Readers do not see the part.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tallyline.config import stored
 
 
+class Layout(NamedTuple):
+    """How a table is split: into ``parts`` by a hash of ``column``."""
+
+    column: str
+    parts: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_part"
+
+    def part(self) -> Column:
+        """The part that a row belongs to; null counts as blank."""
+        hashed = F.xxhash64(F.coalesce(F.col(self.column).cast("string"), F.lit("")))
+        return F.concat(F.pmod(hashed, F.lit(self.parts)).cast("string"), F.lit(f"-of-{self.parts}"))
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,22 +82,77 @@ def complete_folders(spark: SparkSession, path: str, every: bool = False) -> lis
     return [f for f in folders if every or _fs_exists(spark, f"{f}/_SUCCESS")]
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The current contents of a lake table (Parquet files written with added columns are merged)."""
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in order."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return sorted(s.getPath().toString() for s in hpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hpath) or [])
+
+
+def table_layout(spark: SparkSession, path: str) -> Layout | None:
+    """The layout that the names of a table's folders state, if it has one."""
+    for folder in _found(spark, f"{path}/*_part=*-of-*"):
+        column, parts = re.search(r"([^/]+)_part=\d+-of-(\d+)$", folder).groups()
+        return Layout(column, int(parts))
+    return None
+
+
+def _with_parts(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A table with the column of its layout."""
     reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
+    recorded = _found(spark, f"{path}/_columns-*/_SUCCESS")
+    if recorded:
+        reader = reader.schema(spark.read.parquet(os.path.dirname(recorded[-1])).schema)
     return reader.load(path)
 
 
-def append_rows(rows: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Appends a batch; an empty batch writes nothing (no file). Returns whether rows were written."""
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current contents of a lake table; rows written before a column was added have null there."""
+    layout = table_layout(spark, path)
+    table = _with_parts(spark, path, fmt)
+    return table.drop(layout.name) if layout else table
+
+
+def _record_columns(rows: DataFrame, path: str, fmt: str) -> None:
+    """Notes the columns of a table whose files are about to differ in them.
+
+    The note is an empty file with all columns, so that readers need not open
+    every file to learn them. Columns are only ever added, so the note with the
+    most counts.
+    """
+    spark = rows.sparkSession
+    if not _has_data(spark, path):
+        return
+    table = read_table(spark, path, fmt)
+    known, coming = ({c.lower() for c in df.columns} for df in (table, rows))
+    if known == coming:
+        return
+    every = table.limit(0).unionByName(rows.limit(0), allowMissingColumns=True)
+    spark.createDataFrame([], every.schema).write.mode("overwrite").parquet(f"{path}/_columns-{len(every.columns):05}")
+
+
+def append_rows(rows: DataFrame, path: str, fmt: str = "parquet", layout: Layout | None = None) -> bool:
+    """Appends a batch; an empty batch writes nothing (no file). Returns whether rows were written.
+
+    ``layout`` lays out a new table; an existing one keeps its own.
+    """
     if rows.isEmpty():
         return False
-    rows.write.mode("append").format(fmt).save(path)
+    _write_more(rows, path, fmt, layout)
     return True
 
 
+def _write_more(rows: DataFrame, path: str, fmt: str, layout: Layout | None) -> None:
+    if _has_data(rows.sparkSession, path):
+        layout = table_layout(rows.sparkSession, path)
+        _record_columns(rows, path, fmt)
+    if layout is None:
+        rows.write.mode("append").format(fmt).save(path)
+        return
+    # Few files for each part; those of a part that holds a large share of the rows are written by several tasks.
+    dealt = rows.withColumn(layout.name, layout.part()).hint("rebalance", layout.name)
+    dealt.write.mode("append").format(fmt).partitionBy(layout.name).save(path)
+
+
 def overwrite_table(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replaces a table's data and schema.
 
@@ -94,12 +170,16 @@ def overwrite_table(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def _reads_path(rows: DataFrame, path: str) -> bool:
+    """Whether ``rows`` come from the table at ``path`` or a folder in it; compares folders, of which there are few, not files."""
     target = os.path.normpath(path.replace("file:", ""))
-    try:
-        files = rows.inputFiles()
-    except AnalysisException:
-        return False
-    return any(os.path.normpath(f.replace("file:", "")).startswith(target + os.sep) for f in files)
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            folders = [os.path.normpath(roots.apply(i).toString().replace("file:", "")) for i in range(roots.size())]
+            if any(f"{folder}{os.sep}".startswith(target + os.sep) for folder in folders):
+                return True
+    return False
 
 
 def _key_columns(df: DataFrame, keys: list[str], null_as_empty: bool):
@@ -150,7 +230,7 @@ def new_rows(rows: DataFrame, target: DataFrame, keys: list[str], null_as_empty:
 
 
 def merge_new_rows(rows: DataFrame, path: str, keys: list[str], order_by: str | None = None,
-                   null_as_empty: bool = True, fmt: str = "parquet") -> None:
+                   null_as_empty: bool = True, fmt: str = "parquet", parts: int = 0) -> None:
     """Insert-only merge of ``rows`` into the table at ``path`` on ``keys``.
 
     Rows whose key is already stored are dropped; all others are inserted,
@@ -159,15 +239,30 @@ def merge_new_rows(rows: DataFrame, path: str, keys: list[str], order_by: str |
     merging those batches one at a time in order gives. The table is created
     when absent; any other failure propagates and leaves the table as it was.
     Rerunning with the same rows adds nothing.
+
+    With ``parts`` a new table is laid out in so many parts by the first key,
+    for tables that small batches are merged into often.
     """
     spark = rows.sparkSession
+    batch = rows
     if order_by is not None:
         rows = first_batch_rows(rows, keys, order_by, null_as_empty)
     if not _has_data(spark, path):
-        rows.write.mode("append").format(fmt).save(path)
+        _write_more(rows, path, fmt, Layout(keys[0], parts) if parts else None)
         return
     target = read_table(spark, path, fmt)
-    incoming = new_rows(rows, target, keys, null_as_empty)
+    incoming = new_rows(rows, parts_of_batch(batch, path, keys, fmt), keys, null_as_empty)
     missing = [c for c in target.columns if c not in incoming.columns]
     incoming = incoming.select(*incoming.columns, *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in missing])
     append_rows(incoming.select(*target.columns, *[c for c in incoming.columns if c not in target.columns]), path, fmt)
+
+
+def parts_of_batch(batch: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+    """The parts of a table that may hold keys of a batch; all of it if it is not laid out by one of the keys."""
+    layout = table_layout(batch.sparkSession, path)
+    table = _with_parts(batch.sparkSession, path, fmt)
+    if layout is None or layout.column not in keys:
+        return table
+    # At most as many values as the table has parts.
+    touched = [row.part for row in batch.select(layout.part().alias("part")).distinct().collect()]
+    return table.where(F.col(layout.name).isin(touched))

@@ -9,7 +9,7 @@ from builders import bronze, numbered, txn
 from tallyline.operators.cleaning import InvalidInput
 from tallyline.plans.jobs import Lake, refine
 from tallyline.schemas import MERGE_KEYS
-from tallyline.sources.lake import append_rows, merge_new_rows, overwrite_table, read_table
+from tallyline.sources.lake import append_rows, merge_new_rows, overwrite_table, parts_of_batch, read_table, table_layout
 
 
 def rows_of(df, cols=("batch_id", "line_no")):
@@ -100,3 +100,41 @@ def test_refine_without_request_id_fails_and_writes_nothing(spark, scratch):
     with pytest.raises(InvalidInput):
         refine(df, lake)
     assert not os.path.exists(lake.silver)
+
+
+def test_merge_reads_only_the_parts_of_its_batch(spark, scratch):
+    path = os.path.join(scratch, "parts")
+    people = [numbered([txn(email=f"p{k}@example.test", description=d) for k in range(40) for d in ("x", None)], batch_id=1),
+              numbered([txn(email=e, description=d) for e in ("p3@example.test", "new@example.test", None) for d in ("x", "y")], batch_id=2)]
+    for batch in people + people:
+        merge_new_rows(bronze(spark, batch), path, MERGE_KEYS, parts=16)
+    table = read_table(spark, path)
+    assert table_layout(spark, path) == ("email", 16) and table.columns == bronze(spark, people[0]).columns
+    assert rows_of(table) == sequential_merge(people[0] + people[1])
+
+    few = parts_of_batch(bronze(spark, people[1]), path, MERGE_KEYS)
+    assert 0 < few.select("email_part").distinct().count() <= 3 < len(os.listdir(path))
+    scan = few._jdf.queryExecution().executedPlan().toString()
+    assert "email_part" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    # A merge on other columns has to read everything.
+    assert parts_of_batch(bronze(spark, people[1]), path, ["date"]).count() == table.count()
+
+
+@pytest.mark.parametrize("parts", [0, 4])
+def test_columns_added_and_left_out(spark, scratch, parts):
+    path = os.path.join(scratch, f"columns{parts}")
+    rows = [("id long, a string", [(1, "x")]), ("id long, a string, b double", [(2, "y", 0.5)]), ("id long, c string", [(3, "z")]), ("id long, a string", [(4, "w")])]
+    for schema, values in rows:
+        merge_new_rows(spark.createDataFrame(values, schema), path, ["id"], parts=parts)
+    append_rows(spark.createDataFrame([(5, "v")], "id long, a string"), path)
+    table = read_table(spark, path)
+    assert table.columns == ["id", "a", "b", "c"]
+    assert sorted(map(tuple, table.collect())) == [(1, "x", None, None), (2, "y", 0.5, None), (3, None, None, "z"), (4, "w", None, None), (5, "v", None, None)]
+
+
+def test_a_table_can_replace_itself(spark, scratch):
+    path = os.path.join(scratch, "itself")
+    merge_new_rows(spark.range(10), path, ["id"], parts=3)
+    overwrite_table(read_table(spark, path).where("id < 4"), path)
+    assert sorted(r.id for r in read_table(spark, path).collect()) == [0, 1, 2, 3]
+    assert table_layout(spark, path) is None
