@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
+EXACT = DecimalType(27, 8)
 
 
 def _col(c: Column | str) -> Column:
@@ -31,6 +32,11 @@ def money_double(c: Column | str) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
+def money_exact(c: Column | str) -> Column:
+    """Money text to the decimal it states, with up to 8 places; what ``money_double`` cannot read is NULL."""
+    return F.when(money_double(c).isNotNull(), F.replace(F.trim(_col(c)), F.lit(","), F.lit("")).try_cast(EXACT))
+
+
 def money_cents(c: Column | str) -> Column:
     """Money text to signed ``bigint`` cents, NULL when unreadable."""
     return (parse_money(c) * F.lit(100)).cast("long")

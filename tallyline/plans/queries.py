@@ -639,6 +639,13 @@ def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(score_applications(spark, folder), flatten(decision_responses(spark, folder)))
 
 
+def application_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each application got, from its request to a decision, and how long that took."""
+    from tallyline.operators.timeline import application_timeline as timeline
+
+    return timeline(bronze(spark, folder), read_input(spark, folder, "application_status"), decision_responses(spark, folder))
+
+
 # ---- landing ------------------------------------------------------------------
 
 def landing_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -661,3 +668,10 @@ def metrics_changes(spark: SparkSession, folder: str, batch: int | None = None)
         return metrics.credit_metrics(enrich.typed_transactions(first_batch_rows(fill_nulls(landed), MERGE_KEYS, "batch_id", null_as_empty=False)))
 
     return metrics.changed_metrics(state(rows.where(f"batch_id < {batch}")), state(rows.where(f"batch_id <= {batch}")))
+
+
+def statement_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement files whose balances do not follow from their transactions."""
+    from tallyline.operators.balance_audit import audit_balances
+
+    return audit_balances(read_input(spark, folder, "statement_files"))
