@@ -639,6 +639,17 @@ def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(score_applications(spark, folder), flatten(decision_responses(spark, folder)))
 
 
+def connected_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications that belong to one borrower, with the credit limits that it would get in all."""
+    from tallyline.operators.borrowers import connected_borrowers as connected
+    from tallyline.operators.decision import score_applications as score
+    from tallyline.sources.registry import read_accounts as registry
+
+    typed = enrich.typed_transactions(refined_lake(spark, folder, "borrowers").read(spark, "silver"))
+    scored = stored(score(metrics.credit_metrics(typed), *policy(spark, folder)), "scored")
+    return connected(scored, typed, registry(read_input(spark, folder, "bank_accounts")))
+
+
 def application_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """How far each application got, from its request to a decision, and how long that took."""
     from tallyline.operators.timeline import application_timeline as timeline
