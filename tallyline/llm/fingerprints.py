@@ -19,15 +19,25 @@ LEAST_SHARE = 0.005
 MOST_SHARE = 0.1
 # Text that one ordered run of documents holds.
 RUN_BYTES = 32 * 1024 * 1024
+# Runs, at most; in a larger corpus each run holds more. Their bounds are part of the query plan.
+MAX_RUNS = 20_000
 
 # 32 parts that make up the lexicon, and 32 of an eighth of their size for texts with many terms.
 _PARTS = """flatten(transform(
     flatten(transform(
-        array(terms, transform(filter(terms, t -> (t & 7L) = 0L), t -> shiftright(t, 3))),
+        array({terms}, transform(filter({terms}, t -> (t & 7L) = 0L), t -> shiftright(t, 3))),
         some -> transform(sequence(0L, 3L), p -> filter(some, t -> (t & 3L) = p)))),
     some -> transform(sequence(0L, 28L, 4L), p -> filter(some, t -> (t & 28L) = p))))"""
 
 
+def _unused(columns: list[str]) -> str:
+    """A beginning that no column's name has, for columns that are needed for a moment."""
+    start = "own_"
+    while any(c.lower().startswith(start) for c in columns):
+        start += "_"
+    return start
+
+
 def _terms(text: Column) -> Column:
     """Hashes of the distinct words of a text."""
     hashes = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
@@ -44,15 +54,19 @@ def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHAR
 def add_fingerprint(rows: DataFrame, text: str, name: str, terms: list[int]) -> DataFrame:
     """Adds the fingerprint of the column ``text``: an array of hashes, null for a part of which the text has no term.
 
-    A text without any term of the lexicon is described by all of its terms.
+    A text without any term of the lexicon is described by all of its terms; a
+    null text has a null fingerprint. A column that is called ``name`` already
+    is replaced, all others stay.
     """
-    known = F.expr(f"filter(hashes, t -> t IN ({', '.join(map(str, terms))}))") if terms else F.expr("filter(hashes, t -> false)")
-    return (rows.withColumn("hashes", _terms(F.col(text)))
-            .withColumn("known", known)
-            .withColumn("terms", F.sort_array(F.when(F.size("known") > 0, F.col("known")).otherwise(F.col("hashes"))))
-            .withColumn("parts", F.expr(_PARTS))
-            .withColumn(name, F.expr("transform(parts, part -> if(size(part) = 0, NULL, xxhash64(part)))"))
-            .drop("hashes", "known", "terms", "parts"))
+    start = _unused([*rows.columns, name])
+    hashes, known, own, parts = (start + c for c in ("hashes", "known", "terms", "parts"))
+    chosen = F.expr(f"filter({hashes}, t -> t IN ({', '.join(map(str, terms))}))") if terms else F.expr(f"filter({hashes}, t -> false)")
+    return (rows.withColumn(hashes, _terms(F.col(text)))
+            .withColumn(known, chosen)
+            .withColumn(own, F.sort_array(F.when(F.size(known) > 0, F.col(known)).otherwise(F.col(hashes))))
+            .withColumn(parts, F.expr(_PARTS.format(terms=own)))
+            .withColumn(name, F.expr(f"transform({parts}, part -> if(size(part) = 0, NULL, xxhash64(part)))"))
+            .drop(hashes, known, own, parts))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -90,14 +104,16 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    runs = 1 + size // RUN_BYTES
+    runs = min(MAX_RUNS, 1 + size // RUN_BYTES)
     bounds = docs.agg(F.percentile_approx("doc_id", [k / runs for k in range(1, runs)], max(10_000, 4 * runs))).first()[0] if runs > 1 else []
-    placed = docs.withColumn("run", _run_of(F.col("doc_id"), sorted(set(bounds or []))))
+    start = _unused(docs.columns)
+    run, copy, top, into = (start + c for c in ("run", "copy", "top", "into"))
+    placed = docs.withColumn(run, _run_of(F.col("doc_id"), sorted(set(bounds or []))))
     # One row for each run, the latest first.
-    tops = placed.groupBy("run").agg(F.max("doc_id").alias("top")).orderBy(F.desc("run")).collect()
-    heads = spark.createDataFrame([(top.top, before.run) for top, before in zip(tops, tops[-1:] + tops[:-1])], "top bigint, into int")
-    # One row for each run, so 16 bytes for every 32 MB of text.
-    copies = docs.join(F.broadcast(heads), docs["doc_id"].eqNullSafe(heads["top"])).select(*docs.columns, F.col("into").alias("run"), F.lit(True).alias("copy"))
-    order = Window.partitionBy("run").orderBy("copy", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
-    return (placed.withColumn("copy", F.lit(False)).unionByName(copies)
-            .select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in docs.columns]).where(~F.col("copy")).drop("run", "copy"))
+    tops = placed.groupBy(run).agg(F.max("doc_id").alias(top)).orderBy(F.desc(run)).collect()
+    heads = spark.createDataFrame([(r[top], before[run]) for r, before in zip(tops, tops[-1:] + tops[:-1])], f"{top} bigint, {into} int")
+    # One row for each run, of which there are at most MAX_RUNS.
+    copies = docs.join(F.broadcast(heads), docs["doc_id"].eqNullSafe(heads[top])).select(*docs.columns, F.col(into).alias(run), F.lit(True).alias(copy))
+    order = Window.partitionBy(run).orderBy(copy, F.desc_nulls_last("doc_id"), F.xxhash64("text"))
+    return (placed.withColumn(copy, F.lit(False)).unionByName(copies)
+            .select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in docs.columns]).where(~F.col(copy)).drop(run, copy))

@@ -19,6 +19,8 @@ STEP = 10
 # 64 bits from the id, then 64 that tell apart the rows that share it.
 ALL_BITS = 128
 
+ADDED = ("shard", "shard_bytes", "shard_docs", "shard_folder")
+
 
 def _bits(value: F.Column) -> F.Column:
     return F.lpad(F.bin(F.xxhash64(value)), 64, "0")
@@ -41,20 +43,27 @@ def _directory(rows: DataFrame, depth: int, limit: int) -> DataFrame:
 
 
 def _dealt(docs: DataFrame, columns: list[str], max_bytes: int, scratch: Scratch) -> DataFrame:
-    """The given columns of each document as ``doc``, with its size, hash bits and shard."""
-    rows = scratch.save(docs.select(
+    """The given columns of each document as ``doc``, with its size, hash bits and shard.
+
+    Only sizes and bits go through the passes; the documents are looked up in
+    the directories of all passes at the end.
+    """
+    placed = scratch.save(docs.select(
         F.struct(*columns).alias("doc"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.concat(_bits(F.col("doc_id")), _bits(F.monotonically_increasing_id())).alias("bits")))
-    placed = None
+    rest, found = placed.select("n_bytes", "bits"), []
     for depth in range(0, ALL_BITS, STEP):
-        directory = scratch.save(_directory(rows, depth, max_bytes))
-        dealt = rows.join(directory, F.substring("bits", 1, depth + STEP) == F.col("prefix"))
-        fitting = dealt.where("found IS NOT NULL").select("doc", "n_bytes", "bits", "found.shard", "found.shard_bytes", "found.shard_docs")
-        placed = fitting if placed is None else placed.unionByName(fitting)
-        if directory.where("found IS NULL").isEmpty():
+        prefix = F.substring("bits", 1, depth + STEP)
+        directory = scratch.save(_directory(rest, depth, max_bytes))
+        # A prefix is in the directory of a later pass only if no earlier one placed it.
+        known = directory.where("found IS NOT NULL").select(F.col("prefix").alias(f"prefix{depth}"), F.col("found").alias(f"found{depth}"))
+        placed = placed.join(known, prefix == F.col(f"prefix{depth}"), "left")
+        found.append(f"found{depth}")
+        too_large = directory.where("found IS NULL").select("prefix")
+        if too_large.isEmpty():
             break
-        rows = scratch.save(dealt.where("found IS NULL").select("doc", "n_bytes", "bits"))
-    return placed
+        rest = scratch.save(rest.join(too_large, prefix == F.col("prefix"), "left_semi"))
+    return placed.withColumn("found", F.coalesce(*found)).select("doc", "n_bytes", "bits", "found.shard", "found.shard_bytes", "found.shard_docs")
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -75,12 +84,15 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Writes the documents into a folder for each shard below the new ``folder`` and returns them as read back.
 
-    They keep all their columns and get shard, shard_bytes and shard_docs, as
-    ``assign_shards`` describes them. A shard's folder is named after its bits.
+    They keep their columns and get shard, shard_bytes and shard_docs, as
+    ``assign_shards`` describes them. A shard's folder is named after its bits,
+    in the column shard_folder. Columns that the documents bring under these
+    names, in any case, give way to the new ones.
     """
+    columns = [c for c in docs.columns if c.lower() not in ADDED]
     scratch = Scratch(docs.sparkSession, "shards")
     # A few tasks share the work of each shard.
-    placed = _dealt(docs, docs.columns, max_bytes, scratch).repartition("shard", F.substring("bits", -3, 3))
+    placed = _dealt(docs, columns, max_bytes, scratch).repartition("shard", F.substring("bits", -3, 3))
     rows = placed.select("doc.*", "shard", "shard_bytes", "shard_docs", F.concat(F.lit("b"), "shard").alias("shard_folder"))
     rows.write.partitionBy("shard_folder").option("compression", "zstd").parquet(folder)
     scratch.clear()

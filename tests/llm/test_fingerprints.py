@@ -44,3 +44,9 @@ def test_odd_texts(spark):
 def test_strings_differ_where_hashes_do(spark):
     rows = spark.sql("SELECT array(1L, NULL) AS p UNION ALL SELECT array(65537L, NULL)")
     assert {r[0] for r in rows.select(fp.as_text("p")).collect()} == {"0000000000000001" + "-" * 16, "0000000000010001" + "-" * 16}
+
+
+def test_other_columns_stay(spark):
+    docs = documents(spark, mixed_corpus(3)).select("doc_id", "text", *[F.lit(7).alias(c) for c in ("run", "copy", "hashes", "terms", "own_run", "OWN__top")])
+    for table in (fp.add_fingerprint(docs, "text", "p", fp.lexicon(docs)).drop("p"), fp.with_next(docs).select(*docs.columns)):
+        assert sorted(map(repr, table.collect())) == sorted(map(repr, docs.collect()))

@@ -4,6 +4,7 @@ from collections import defaultdict
 from corpus import documents, mixed_corpus
 from pyspark.sql import functions as F
 
+from tallyline.llm import sharding
 from tallyline.llm.sharding import assign_shards, write_shards
 
 
@@ -37,3 +38,13 @@ def test_documents_are_written_by_shard(spark, scratch):
     assert len(folders) > 1 and folders == {r.shard for r in written.select("shard").distinct().collect()}
     sizes = written.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n"), F.count("*").alias("docs"), F.max("shard_bytes").alias("said")).collect()
     assert all((r.n or 0) == r.said and (r.said <= 4000 or r.docs == 1) for r in sizes)
+
+
+def test_many_passes_and_clashing_columns(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sharding, "STEP", 2)
+    docs = documents(spark, mixed_corpus(6, 150)).withColumns({"shard": F.lit("theirs"), "Shard_Docs": F.lit(1), "found0": F.lit(2), "bits": F.lit(3)})
+    written = write_shards(docs, f"{scratch}/corpus", 3000)
+    kept = [c for c in docs.columns if c not in ("shard", "Shard_Docs")]
+    assert written.columns == [*kept, "shard", "shard_bytes", "shard_docs"]
+    assert sorted(map(repr, written.select(*kept).collect())) == sorted(map(repr, docs.select(*kept).collect()))
+    assert written.where("length(shard) > 2").count() and written.where("shard_bytes > 3000 AND shard_docs > 1").count() == 0
