@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.config import stored
+from tallyline.config import stored_lookup
 from tallyline.functions.dates import LOOKBACK_DAYS, cutoff_columns, day_start, iso_day
 from tallyline.functions.money import money_cents, money_double
 from tallyline.schemas import ENRICHED_COLUMNS, STATEMENT_COLUMNS
@@ -85,7 +85,7 @@ def enriched_rows(typed: DataFrame, login_anchors: DataFrame | None = None) -> D
     anchors are a written table before the join: only then can Spark split the
     rows of a login that holds a large share of them.
     """
-    anchors = stored(login_anchors if login_anchors is not None else login_anchor_days(typed), "login-anchors")
+    anchors = stored_lookup(login_anchors if login_anchors is not None else login_anchor_days(typed), "login-anchors")
     return typed.join(anchors, "login_id")
 
 

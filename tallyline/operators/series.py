@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import day_start, iso_week_monday
 from tallyline.functions.money import avg_cents, cents_to_double
 from tallyline.operators.enrich import with_anchor_columns
-from tallyline.config import stored
+from tallyline.config import stored, stored_lookup
 from tallyline.schemas import APP_KEYS, DAILY_COLUMNS
 
 SPINE_DAYS = 365
@@ -67,7 +67,7 @@ def application_anchors(days_by_login: DataFrame, anchor_by: str = "login") -> D
 
 def rows_with_login_anchor(days_by_login: DataFrame) -> DataFrame:
     """The per-login-day rows, each with its login's anchor day (a login without a name has none)."""
-    return days_by_login.join(stored(login_anchors_from_days(days_by_login), "login-anchors"), "login_id")
+    return days_by_login.join(stored_lookup(login_anchors_from_days(days_by_login), "login-anchors"), "login_id")
 
 
 def anchors_of_rows(rows: DataFrame) -> DataFrame:

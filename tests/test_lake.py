@@ -9,6 +9,7 @@ from builders import bronze, numbered, txn
 from tallyline.operators.cleaning import InvalidInput
 from tallyline.plans.jobs import Lake, refine
 from tallyline.schemas import MERGE_KEYS
+from tallyline.sources import lake as lake_io
 from tallyline.sources.lake import append_rows, merge_new_rows, overwrite_table, parts_of_batch, read_table, table_layout
 
 
@@ -138,3 +139,25 @@ def test_a_table_can_replace_itself(spark, scratch):
     overwrite_table(read_table(spark, path).where("id < 4"), path)
     assert sorted(r.id for r in read_table(spark, path).collect()) == [0, 1, 2, 3]
     assert table_layout(spark, path) is None
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_one_batch_are_not_shuffled(spark):
+    rows = bronze(spark, numbered([txn(description=str(d)) for d in range(50)]) + numbered([txn(description=str(d)) for d in range(48, 60)], batch_id=2))
+    kept = lake_io.first_batch_rows(rows, MERGE_KEYS, "batch_id")
+    assert sorted((r.batch_id, int(r.description)) for r in kept.collect()) == [(1, d) for d in range(50)] + [(2, d) for d in range(50, 60)]
+    _, once = lake_io._rows_landed_again(rows, MERGE_KEYS, "batch_id")
+    assert once.count() == 58 and "hashpartitioning" not in _plan(once)
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_merge_finds_new_rows_however_many_are_stored(spark, monkeypatch, few):
+    monkeypatch.setattr(lake_io, "FEW_KEYS", few)
+    stored_rows = bronze(spark, numbered([txn(description="a"), txn(description="b"), txn(description=None)]))
+    batch = bronze(spark, numbered([txn(description="b"), txn(description="c"), txn(description="c"), txn(description=None)], batch_id=2))
+    found = lambda null_as_empty: sorted(str(r.description) for r in lake_io.new_rows(batch, stored_rows, MERGE_KEYS, null_as_empty).collect())
+    assert found(True) == ["c", "c"]
+    assert found(False) == ["None", "c", "c"]
