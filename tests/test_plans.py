@@ -26,7 +26,7 @@ def test_plan_shape(frames, name):
 def test_long_tables_are_not_shuffled_to_find_anchors(spark):
     df = bronze(spark, numbered([txn(date="2024-01-01", description=str(d)) for d in range(9)]))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     try:
         plan = enriched_transactions(df)._jdf.queryExecution().executedPlan().toString()
     finally:
