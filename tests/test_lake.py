@@ -1,6 +1,8 @@
 """Lake writes: append, overwrite, the insert-only merge and the refine job."""
 
 import os
+import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from tallyline.operators.cleaning import InvalidInput
 from tallyline.plans.jobs import Lake, refine
 from tallyline.schemas import MERGE_KEYS
 from tallyline.sources import lake as lake_io
-from tallyline.sources.lake import append_rows, merge_new_rows, overwrite_table, parts_of_batch, read_table, table_layout
+from tallyline.sources.lake import Layout, append_rows, merge_new_rows, overwrite_table, parts_of_batch, read_table, table_layout
 
 
 def rows_of(df, cols=("batch_id", "line_no")):
@@ -63,6 +65,40 @@ def test_append_empty_batch_writes_no_file(spark, scratch):
     assert read_table(spark, path).count() == df.count()
 
 
+def _jobs(spark, run):
+    group = f"counted-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize("parts", [0, 4])
+def test_backlog_is_appended_batch_by_batch_without_a_job_for_each(spark, scratch, parts):
+    layout = Layout("email", parts) if parts else None
+    rows = [txn(batch_id=b, line_no=n, email=f"{n}@example.test") for b in range(1, 31) for n in (1, 1, 2)]
+    few, many = (os.path.join(scratch, name) for name in ("few", "many"))
+    jobs = _jobs(spark, lambda: append_rows(bronze(spark, rows[:9]), few, layout=layout, order_by="batch_id"))
+    assert _jobs(spark, lambda: append_rows(bronze(spark, rows), many, layout=layout, order_by="batch_id")) == jobs
+    assert append_rows(bronze(spark, rows[:9]), many, order_by="batch_id")
+    assert not append_rows(bronze(spark, []), many, order_by="batch_id")
+    stored = read_table(spark, many)
+    assert rows_of(stored) == sorted((r["batch_id"], r["line_no"]) for r in rows + rows[:9])
+    assert table_layout(spark, many) == layout
+    batches_of_files = stored.groupBy(F.input_file_name()).agg(F.count_distinct("batch_id").alias("n"))
+    assert {r.n for r in batches_of_files.collect()} == {1}
+    assert sorted(os.listdir(scratch)) == ["few", "many"]
+
+
+def test_backlog_is_appended_in_order_of_batch_numbers(spark, scratch, monkeypatch):
+    moved = []
+    monkeypatch.setattr(lake_io, "_move", lambda _spark, _old, new: moved.append(int(re.search(r"batch-(\d+)-", new).group(1))))
+    append_rows(bronze(spark, [txn(batch_id=b) for b in (10, 9, 2, 100)]), os.path.join(scratch, "ordered"), order_by="batch_id")
+    assert moved == [2, 9, 10, 100]
+
+
 def test_overwrite_replaces_data_and_schema(spark, scratch):
     path = os.path.join(scratch, "over")
     overwrite_table(spark.range(3).withColumn("extra", F.lit("x")), path)
