@@ -99,6 +99,14 @@ def test_backlog_is_appended_in_order_of_batch_numbers(spark, scratch, monkeypat
     assert moved == [2, 9, 10, 100]
 
 
+def test_backlog_merged_in_turn_equals_sequential_merge(spark, scratch):
+    rows = sample_rows() + numbered([txn(date="2024-01-03", description="y"), txn(date="2024-01-04")], batch_id=3)
+    path = os.path.join(scratch, "in-turn")
+    for backlog in (rows[:3], rows[3:], rows[-2:]):
+        merge_new_rows(bronze(spark, backlog), path, MERGE_KEYS, order_by="batch_id", in_turn=True)
+    assert rows_of(read_table(spark, path)) == sequential_merge(rows)
+
+
 def test_overwrite_replaces_data_and_schema(spark, scratch):
     path = os.path.join(scratch, "over")
     overwrite_table(spark.range(3).withColumn("extra", F.lit("x")), path)
