@@ -205,3 +205,14 @@ def test_merge_finds_new_rows_however_many_are_stored(spark, monkeypatch, few):
     found = lambda null_as_empty: sorted(str(r.description) for r in lake_io.new_rows(batch, stored_rows, MERGE_KEYS, null_as_empty).collect())
     assert found(True) == ["c", "c"]
     assert found(False) == ["None", "c", "c"]
+
+
+def test_a_small_batch_is_merged_by_few_jobs(spark, scratch):
+    rows = sample_rows() + numbered([txn(date="2024-01-03", description="y"), txn(date="2024-01-04")], batch_id=3)
+    jobs = {}
+    for few in (False, True):
+        path = os.path.join(scratch, f"few-{few}")
+        merge_new_rows(bronze(spark, rows[:3]), path, MERGE_KEYS)
+        jobs[few] = sum(_jobs(spark, lambda: merge_new_rows(bronze(spark, batch), path, MERGE_KEYS, few=few)) for batch in (rows[3:6], rows[6:], rows[3:6]))
+        assert rows_of(read_table(spark, path)) == sequential_merge(rows)
+    assert jobs[True] < 0.7 * jobs[False]
