@@ -6,16 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.config import work_folder
-
-# Texts reach Python in batches of at most this size, which bounds the memory of a task.
-BATCH_BYTES = 8 * 1024 * 1024
-
-
-def bounded_batches(spark: SparkSession) -> None:
-    """Limits the bytes, not only the rows, of each batch that Python receives."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-
+from tallyline.config import bounded_batches, work_folder
 
 class Scratch:
     """Intermediate tables of one run.

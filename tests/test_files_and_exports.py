@@ -4,9 +4,11 @@ import glob
 import json
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.operators import exports
 from tallyline.operators.enrich import enriched_rows
 from tallyline.operators.exports import export_results, read_results, write_account_statements
 from tallyline.operators.quality import ReadOnlyViolation, run_query
@@ -95,3 +97,11 @@ def test_rows_of_a_busy_login_are_split_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_statement_files_are_parsed_in_parts_of_bounded_size():
+    # Made-up files: two small ones share a part, large ones have one each.
+    texts = ["Date\n2024-01-01\n", None, *[f"Date\n{'2024-01-02\n' * 100_000}"] * 3]
+    parts = list(exports._parsed_files(iter([pd.DataFrame({"file_name": list("abcde"), "content": texts})])))
+    assert [list(p["file_name"]) for p in parts] == [["a", "b"], ["c"], ["d"], ["e"]]
+    assert [len(r) for p in parts for r in p["records"]] == [1, 0, 100_000, 100_000, 100_000]
