@@ -14,7 +14,8 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.boosting import Trees, chances, fit_trees
-from tallyline.llm.samples import even_share
-from tallyline.llm.scratch import bounded_batches
+from tallyline.llm.boosting import ROUNDS, Binned, Trees, binned, chances, cut_points, fit_trees, unbinned
+from tallyline.llm.scratch import Scratch, bounded_batches
 from tallyline.llm.workers import batch_work
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -32,11 +32,10 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 NUMBERS = (1, 2, 3)
 # Share of accepted proposals that must be right on held-out ones.
 PRECISION = 0.98
-# Bounds of the sample of documents whose proposals the trees are fitted on.
-SAMPLE_DOCS = 20_000
-SAMPLE_BYTES = 48 * 1024 * 1024
-# Proposals that the trees are fitted on, at most; texts full of numbers have many.
-SAMPLE_PROPOSALS = 200_000
+# Different proposals that are summed up in one place; more are summed up where they are stored.
+FEW_PROPOSALS = 500_000
+# Proposals described at a time; texts full of numbers have many.
+DESCRIBED = 20_000
 # Digits of a phone or card number, and groups that they are written in.
 NUMBER_DIGITS = range(7, 20)
 NUMBER_GROUPS = 8
@@ -62,6 +61,10 @@ _ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|xox[ab
 _CREDENTIAL = re.compile(r"(?:token|secret|password|passwd|api_?key|key|auth|bearer)\W{0,5}$", re.IGNORECASE)
 
 
+# Numbers that describe a proposal.
+N_FEATURES = 25
+
+
 class Span(NamedTuple):
     start: int
     kind: int  # place in KINDS
@@ -166,6 +169,10 @@ def describe(text: str, span: Span) -> list[float]:
     ]
 
 
+def _features(texts: Iterable[str], spans: Iterable[Span]) -> np.ndarray:
+    return np.array([describe(text, span) for text, span in zip(texts, spans)], np.float32)
+
+
 def _marked(length: int, spans: list[Span]) -> bytearray:
     """A byte for each character of a text with a bit for each kind of span that covers it."""
     marks = bytearray(length)
@@ -288,53 +295,155 @@ def _chances(rows: np.ndarray, trees: tuple[Trees, Trees]) -> np.ndarray:
 
 
 def fit(docs: DataFrame) -> Model:
-    """Fits trees and thresholds on proposals of a bounded sample of documents, where rules settle which are right."""
-    rows = docs.select(F.col("text").cast("string").alias("text")).where("text RLIKE '[0-9@]'")
-    n, size = rows.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
-    share = min(1.0, SAMPLE_DOCS / n if n else 1.0, SAMPLE_BYTES / size if size else 1.0)
-    chosen = even_share(rows, share).distinct()
-    features = chosen.mapInArrow(batch_work(_described_batches), "place bigint, label boolean, features array<double>").orderBy("place").limit(SAMPLE_PROPOSALS).toArrow()
-    labels = np.array(features["label"].to_pylist(), bool)
-    if labels.all() or not labels.any():
+    """Fits trees and thresholds on the proposals of all documents, where rules settle which are right.
+
+    Every proposal is described once and then only kept as the bins that its
+    features lie in; equal ones are counted. A quarter of the proposals is
+    withheld from the trees and sets the thresholds. Copies of a text count once.
+    """
+    scratch = Scratch(docs.sparkSession, "proposals")
+    texts = docs.select(F.col("text").cast("string")).where("text RLIKE '[0-9@]'")
+    described = scratch.save(texts.mapInArrow(batch_work(_described_batches), "place bigint, kind int, label boolean, features binary").distinct())
+    kinds = described.groupBy("kind", "label", (F.col("place") % 4 == 0).alias("unseen")).count().collect()
+    if len({r.label for r in kinds}) < 2:
+        scratch.clear()
         return Model(None, (math.inf,) * len(KINDS))
-    table = np.array(features["features"].to_pylist())
-    unseen = features["place"].to_numpy() % 4 == 0
-    number = np.isin(table[:, 0], NUMBERS)
     # Kinds of which only right or only wrong proposals are known learn from all.
-    seen = [~unseen & (own if len(set(labels[own & ~unseen])) == 2 else True) for own in (number, ~number)]
-    trees = tuple(fit_trees(table[s], labels[s].astype(float)) for s in seen)
-    sure, right, kind = _chances(table[unseen], trees), labels[unseen], table[unseen][:, 0]
-    thresholds = []
-    for k in range(len(KINDS)):
-        order = np.argsort(-sure[kind == k], kind="stable")
-        ranked, hits = sure[kind == k][order], right[kind == k][order]
-        good = np.flatnonzero(np.cumsum(hits) >= PRECISION * np.arange(1, len(hits) + 1))
-        # Halfway to the first proposal that would make too many wrong.
-        thresholds.append(max(0.5, float(np.append(ranked, 0)[good[-1]:good[-1] + 2].mean())) if len(good) else math.inf)
-    return Model(trees, tuple(thresholds))
+    own = [[k for k in range(len(KINDS)) if (k in NUMBERS) == numbers] for numbers in (True, False)]
+    learned = [k if len({r.label for r in kinds if r.kind in k and not r.unseen}) == 2 else [*range(len(KINDS))] for k in own]
+
+    values = described.where("place % 4 <> 0").mapInArrow(batch_work(_value_batches), "kind int, feature int, value double, n bigint")
+    values = values.groupBy("kind", "feature", "value").agg(F.sum("n").alias("n")).toArrow()
+    kind, feature, value, n = (values[c].to_numpy() for c in values.column_names)
+    cuts = []
+    for k in learned:
+        chosen = [np.isin(kind, k) & (feature == f) for f in range(N_FEATURES)]
+        cuts.append([cut_points(value[c], n[c]) for c in chosen])
+    # Which trees a proposal is for, and whether they learn from it or are tried on it.
+    counted = described.mapInArrow(batch_work(_binner(own, learned, cuts)), "trees int, unseen boolean, kind int, label boolean, bins binary")
+    counted = scratch.save(counted.groupBy("trees", "unseen", "kind", "label", "bins").agg(F.count("*").alias("n")))
+    few = counted.count() <= FEW_PROPOSALS
+    trees, ranks = [], []
+    for t, k in enumerate(learned):
+        known = [r for r in kinds if r.kind in k and not r.unseen]
+        sums = (_sums_here if few else _sums_in_place)(counted.where((F.col("trees") == t) & ~F.col("unseen")))
+        grown = fit_trees(sums, cuts[t], sum(r["count"] for r in known if r.label), sum(r["count"] for r in known))
+        tried = counted.where((F.col("trees") == t) & F.col("unseen")).mapInArrow(batch_work(_ranker(grown)), "kind int, margin double, hits bigint, n bigint")
+        ranks += tried.groupBy("kind", "margin").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n")).collect()
+        trees.append(unbinned(grown, cuts[t]))
+    scratch.clear()
+    return Model(tuple(trees), tuple(_threshold([r for r in ranks if r.kind == k]) for k in range(len(KINDS))))
+
+
+def _threshold(ranks: list) -> float:
+    """The chance from which on enough proposals are right, by the numbers of right ones (hits) and of all at each margin."""
+    ranks = sorted(ranks, key=lambda r: -r.margin)
+    hits, n = (np.cumsum([r[c] for r in ranks]) for c in ("hits", "n"))
+    good = np.flatnonzero(hits >= PRECISION * n)
+    if not len(good):
+        return math.inf
+    # Halfway to the first proposal that would make too many wrong.
+    sure = np.append(1 / (1 + np.exp(-np.array([r.margin for r in ranks]))), 0)
+    return max(0.5, float(sure[good[-1]:good[-1] + 2].mean()))
+
+
+def _rows_of(column: pa.Array, kind: type) -> np.ndarray:
+    """Rows of features or bins from their bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), N_FEATURES)
+
+
+def _bytes_of(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _value_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each feature has each value, to three digits, so that there are not many."""
+    for batch in batches:
+        kinds, rows = batch.column("kind").to_numpy(), _rows_of(batch.column("features"), np.float32)
+        part, power = np.frexp(rows.astype(float))
+        rows = np.ldexp(np.round(part * 2048) / 2048, power)
+        for kind in np.unique(kinds):
+            for f in range(N_FEATURES):
+                value, n = np.unique(rows[kinds == kind, f], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind), pa.int32()), pa.array(np.full(len(n), f), pa.int32()), pa.array(value), pa.array(n, pa.int64())],
+                                                 names=["kind", "feature", "value", "n"])
+
+
+def _binner(own: list[list[int]], learned: list[list[int]], cuts: list[list[np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def batches(source):
+        for batch in source:
+            kinds, rows = batch.column("kind").to_numpy(), _rows_of(batch.column("features"), np.float32)
+            unseen = batch.column("place").to_numpy() % 4 == 0
+            for t in range(len(cuts)):
+                chosen = np.where(unseen, np.isin(kinds, own[t]), np.isin(kinds, learned[t]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(chosen.sum(), t), pa.int32()), pa.array(unseen[chosen]), pa.array(kinds[chosen], pa.int32()),
+                                                  batch.column("label").filter(pa.array(chosen)), _bytes_of(binned(rows[chosen], cuts[t]))],
+                                                 names=["trees", "unseen", "kind", "label", "bins"])
+
+    return batches
+
+
+def _counted(rows: pa.RecordBatch | pa.Table) -> Binned:
+    return Binned(_rows_of(rows["bins"], np.uint8), rows["label"].to_numpy(zero_copy_only=False).astype(float), rows["n"].to_numpy())
+
+
+def _sums_here(counted: DataFrame) -> Callable[[Trees, int, int], np.ndarray]:
+    return _counted(counted.select("label", "bins", "n").toArrow().combine_chunks()).sums
+
+
+def _sums_in_place(counted: DataFrame) -> Callable[[Trees, int, int], np.ndarray]:
+    """Sums over proposals that stay where they are stored; only sums are sent."""
+    def sums(trees: Trees, rounds: int, level: int) -> np.ndarray:
+        def batches(source):
+            total = sum(_counted(batch).sums(trees, rounds, level) for batch in source if len(batch))
+            if not isinstance(total, int):
+                slope, curve = total.reshape(2, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slope))), pa.array(slope), pa.array(curve)], names=["at", "slope", "curve"])
+
+        parts = counted.select("label", "bins", "n").mapInArrow(batches, "at bigint, slope double, curve double")
+        found = parts.groupBy("at").agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve")).orderBy("at").toArrow()
+        return np.stack([found[c].to_numpy() for c in ("slope", "curve")]).reshape(2, 2 ** level, N_FEATURES, -1)
+
+    return sums
+
+
+def _ranker(trees: Trees) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many proposals have each margin, to three decimals, and how many of them are right."""
+    def batches(source):
+        for batch in source:
+            rows = _counted(batch)
+            margin = np.round(rows.margins(trees, ROUNDS) * 1024) / 1024
+            yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(margin), pa.array((rows.labels * rows.counts).astype(np.int64)), pa.array(rows.counts)],
+                                             names=["kind", "margin", "hits", "n"])
+
+    return batches
+
+
+def _described(text: str) -> Iterator[tuple[int, bool, Span, str]]:
+    """Proposals that rules settle, of a text and of names and numbers made of it: a place, whether it is right, the span and its text."""
+    other, of_text = _names_and_numbers(text), zlib.crc32(text.encode("utf-8", "replace"))
+    for span in proposed_spans(other):
+        yield hash((zlib.crc32(other.encode()), *span)), span.kind == 4 and _announced(other, span), span, other
+    plain = plain_spans(text)
+    marks = _marked(len(text), plain)
+    for span in proposed_spans(text):
+        if (known := _known(text, span, marks, plain)) is not None:
+            yield hash((of_text, *span)), known, span, text
+    for number in plain:
+        if number.kind in (2, 3):
+            other, right = _side_by_side(text, number)
+            for span in _numbers(other):
+                if (known := _known_number(other, span, right)) is not None:
+                    yield hash((of_text, *number, *span)), known, span, other
 
 
 def _described_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for text in batch.column(0).to_pylist():
-            other = _names_and_numbers(text)
-            for span in proposed_spans(other):
-                rows.append((hash((zlib.crc32(other.encode()), *span)) & 0xFFFFFFFF, span.kind == 4 and _announced(other, span), describe(other, span)))
-            plain = plain_spans(text)
-            marks = _marked(len(text), plain)
-            for span in proposed_spans(text):
-                if (known := _known(text, span, marks, plain)) is not None:
-                    rows.append((hash((len(text), *span)) & 0xFFFFFFFF, known, describe(text, span)))
-            for number in plain:
-                if number.kind in (2, 3):
-                    other, right = _side_by_side(text, number)
-                    for span in _numbers(other):
-                        if (known := _known_number(other, span, right)) is not None:
-                            rows.append((hash((len(text), *number, *span)) & 0xFFFFFFFF, known, describe(other, span)))
-        places, known, features = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(known, pa.bool_()), pa.array(features, pa.list_(pa.float64()))],
-                                         names=["place", "label", "features"])
+        proposals = (p for text in batch.column(0).to_pylist() for p in _described(text))
+        while part := list(islice(proposals, DESCRIBED)):
+            places, known, spans, texts = zip(*part)
+            yield pa.RecordBatch.from_arrays([pa.array([p & 0xFFFFFFFF for p in places], pa.int64()), pa.array([s.kind for s in spans], pa.int32()), pa.array(known, pa.bool_()),
+                                              _bytes_of(_features(texts, spans))], names=["place", "kind", "label", "features"])
 
 
 def all_spans(text: str, model: Model) -> tuple[list[Span], list[Span]]:
@@ -347,7 +456,7 @@ def all_spans(text: str, model: Model) -> tuple[list[Span], list[Span]]:
     proposals = [s for s in proposals if not any(marks[s.start:s.end])]
     if not proposals:
         return plain, plain
-    sure = _chances(np.array([describe(text, s) for s in proposals]), model.trees)
+    sure = _chances(_features(repeat(text), proposals), model.trees)
     taken: list[Span] = []
     for k in np.argsort(-sure, kind="stable"):
         span = proposals[k]
