@@ -216,3 +216,17 @@ def test_a_small_batch_is_merged_by_few_jobs(spark, scratch):
         jobs[few] = sum(_jobs(spark, lambda: merge_new_rows(bronze(spark, batch), path, MERGE_KEYS, few=few)) for batch in (rows[3:6], rows[6:], rows[3:6]))
         assert rows_of(read_table(spark, path)) == sequential_merge(rows)
     assert jobs[True] < 0.7 * jobs[False]
+
+
+def test_stored_keys_are_compared_by_digest(spark, monkeypatch):
+    """However long keys are, only 16 bytes of each are moved; keys with the same letters in other places differ."""
+    written = []
+    monkeypatch.setattr(lake_io, "stored", lambda df, purpose: written.append(df) or df)
+    key = "a string, b string, at timestamp"
+    known = spark.sql("SELECT * FROM VALUES ('ab', 'c', TIMESTAMP '2024-01-01 00:00:00.000001'), ('', NULL, NULL)").toDF("a", "b", "at").to(spark.createDataFrame([], key).schema)
+    batch = spark.sql("""SELECT * FROM VALUES ('ab', 'c', TIMESTAMP '2024-01-01 00:00:00.000001'), ('a', 'bc', TIMESTAMP '2024-01-01 00:00:00.000001'),
+        ('ab', 'c', TIMESTAMP '2024-01-01 00:00:00.000002'), ('', NULL, NULL)""").toDF("a", "b", "at")
+    found = lake_io.new_rows(batch, known, ["a", "b", "at"])
+    assert sorted((r.a, r.b, r["at"] and r["at"].microsecond) for r in found.collect()) == [("", None, None), ("a", "bc", 1), ("ab", "c", 2)]
+    assert [kind for df in written for _, kind in df.dtypes] == ["binary", "boolean"]
+    assert {len(r._digest) for r in written[0].collect() if r._digest} == {16}
